@@ -40,7 +40,7 @@ def utc_date(instant: Column | str) -> Column:
 def micros_since_epoch_ntz(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01T00:00:00 to a wall-clock timestamp, reading it as UTC."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestampdiff("MICROSECOND", epoch, _col(ts))
+    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
 
 
 def iso_local_text(ts: Column | str) -> Column:

@@ -79,19 +79,24 @@ def classify(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     parsed = F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
+    # The parse sits in a one-row generator, which filters on the decoded fields cannot
+    # be pushed below; without it each field reference would parse the value again.
     base = records.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"),
         text.alias("value"),
-        F.when(text.rlike(_OBJECT_SHAPE), parsed).alias("__m"),
+        F.explode(F.array(F.when(text.rlike(_OBJECT_SHAPE), parsed))).alias("__m"),
     )
     m = F.col("__m")
 
     def raw(key: str) -> Column:
         return F.try_element_at(m, F.lit(key))
 
-    known = list(S.JSON_KEYS)
-    unknown_key = F.exists(F.map_keys(m), lambda k: ~k.isin(*known))
+    # Map keys are unique, so a key outside the twelve names shows as more keys than
+    # known names present.  Plain expressions here keep the filter in generated code,
+    # where the parse is evaluated once per record and shared by every field.
+    known_present = sum(F.map_contains_key(m, k).cast("int") for k in S.JSON_KEYS)
+    unknown_key = F.size(m) > known_present
     raw_id = raw("transactionId")
     raw_date = raw("transactionDate")
     ts = F.when(raw_date.rlike(ISO_LOCAL_PATTERN), raw_date.try_cast("timestamp_ntz"))
