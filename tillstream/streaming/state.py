@@ -1,0 +1,66 @@
+"""Per-key state of the streaming sales totals.
+
+The totals fold every record into its key's total in arrival order (broker
+timestamp, then partition, then offset): the first record's amount is kept as sent,
+each later one sets ``floor(100 * (total + amount) + 0.5) / 100``.  Spark's state
+store keeps (records so far, total) per key with no timeout, since any key may still
+change; it is checkpointed with the query.  Within a micro-batch a key's rows are
+gathered and sorted before the fold, and the fold itself is the vectorized one of
+:mod:`tillstream.operators.ordered`.
+
+With a source that delivers each partition in offset order and batches cut on
+arrival time, such as Kafka with its producer timestamps or time-ordered dump
+files, the result equals one fold over the whole stream in arrival order.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+from tillstream.operators.ordered import fold_stepwise
+
+ARRIVAL = ["timestamp", "partition", "offset"]
+STATE_SCHEMA = "records long, total double"
+
+
+def _gather(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return pdf.sort_values(ARRIVAL, kind="mergesort", ignore_index=True)
+
+
+def _start(state) -> tuple[int, float]:
+    if state.exists:
+        records, total = state.get
+        return int(records), float(total)
+    return 0, 0.0
+
+
+def fold_totals(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the key's total after this micro-batch's records (update mode)."""
+    pdf = _gather(batches)
+    if pdf.empty:
+        return
+    count, total = _start(state)
+    _, count, total = fold_stepwise(pdf["total_sales"].to_numpy(dtype=np.float64), count, total)
+    state.update((count, total))
+    yield pd.DataFrame({"kind": [key[0]], "key": [key[1]], "total_sales": [total]})
+
+
+def fold_running(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit every record of the micro-batch with its category's total right after it."""
+    pdf = _gather(batches)
+    if pdf.empty:
+        return
+    count, total = _start(state)
+    running, count, total = fold_stepwise(pdf["total_sales"].to_numpy(dtype=np.float64), count, total)
+    state.update((count, total))
+    yield pd.DataFrame({
+        "partition": pdf["partition"].astype("int32"), "offset": pdf["offset"].astype("int64"),
+        "transaction_id": pdf["transaction_id"], "category": key[0], "running_sales": running,
+    })
