@@ -63,10 +63,13 @@ def test_bulk_requests_and_read_back(spark):
     docs = spark.createDataFrame(
         [(f"id-{i % 30}", json.dumps({"n": i}), i) for i in range(75)], "id string, document string, version long"
     ).repartition(3)
-    search_index.index_documents(docs, search_index.FileTransport(folder), bulk_size=20)
+    search_index.index_documents(docs, search_index.FileTransport(folder, file_per_request=True), bulk_size=20)
     bodies = [open(os.path.join(folder, f)).read() for f in os.listdir(folder)]
     assert all(len(b.strip().split("\n")) <= 40 for b in bodies)
     assert sum(len(b.strip().split("\n")) for b in bodies) == 150
+    by_task = tempfile.mkdtemp(prefix="tillstream-index-")
+    search_index.index_documents(docs, search_index.FileTransport(by_task), bulk_size=20)
+    assert len(os.listdir(by_task)) <= 3
     got = {r.id: json.loads(r.document)["n"] for r in search_index.read_file_index(spark, folder).collect()}
     assert got == {f"id-{k}": max(i for i in range(75) if i % 30 == k) for k in range(30)}
 

@@ -70,11 +70,14 @@ def upsert_sales_per_month(spark: SparkSession, root: str) -> DataFrame:
 def index_decoded(decoded: DataFrame, transport, index: str = "transactions") -> None:
     """Index the latest record of every id among ``decoded``, versioned by arrival."""
     ship_package(decoded.sparkSession)
+    search_index.index_documents(index_rows(decoded), transport, index)
+
+
+def index_rows(decoded: DataFrame) -> DataFrame:
+    """(id, document, version) of the latest record of every id, in one pass."""
     latest = latest_in_arrival_order(decoded)
-    docs = messages.encode_documents(latest).join(
-        latest.select(F.col("transaction_id").alias("id"),
-                      search_index.document_version().alias("version")), "id")
-    search_index.index_documents(docs, transport, index)
+    return latest.select(F.col("transaction_id").alias("id"), messages.document(latest).alias("document"),
+                         search_index.document_version().alias("version"))
 
 
 def index_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

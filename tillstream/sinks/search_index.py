@@ -70,19 +70,31 @@ class HttpTransport:
 
 
 class FileTransport:
-    """Writes each bulk body to its own file under ``folder``; a stand-in for the index
-    server that keeps the exact requests, for offline runs and tests."""
+    """Writes bulk bodies to files under ``folder``, one file per task holding its
+    requests in order; a stand-in for the index server that keeps the exact requests,
+    for offline runs and tests.  The folder must be reachable by every executor."""
 
-    def __init__(self, folder: str):
+    def __init__(self, folder: str, file_per_request: bool = False):
         self.folder = folder
+        self.file_per_request = file_per_request
+        self._file = None
+        self._name = None
 
     def send(self, body: str) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(body)
-        os.replace(tmp, name)
+        if self.file_per_request:
+            self.flush()
+        if self._file is None:
+            os.makedirs(self.folder, exist_ok=True)
+            self._name = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
+            self._file = open(self._name + ".tmp", "w", encoding="utf-8")
+        self._file.write(body)
+
+    def flush(self) -> None:
+        """Commit the task's file; requests become visible only once all were written."""
+        if self._file is not None:
+            self._file.close()
+            os.replace(self._name + ".tmp", self._name)
+            self._file = None
 
 
 def index_documents(docs: DataFrame, transport, index: str = "transactions", bulk_size: int = BULK_SIZE,
@@ -99,20 +111,26 @@ def index_documents(docs: DataFrame, transport, index: str = "transactions", bul
                 pending = []
         if pending:
             transport.send(bulk_body(index, pending))
+        flush = getattr(transport, "flush", None)
+        if flush is not None:
+            flush()
 
     docs.select(*cols).foreachPartition(send_partition)
 
 
 def read_file_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index a :class:`FileTransport` folder describes: per id, the document of the
-    action with the highest version, as the index server would keep it."""
+    action with the highest version, as the index server would keep it.
+
+    Each file is split into numbered lines once; every action line is joined with the
+    line after it, its document.
+    """
     bodies = spark.read.text(f"{folder.rstrip('/')}/*.ndjson", wholetext=True)
-    lines = F.filter(F.split(F.col("value"), "\n"), lambda line: line != "")
-    pairs = F.transform(F.sequence(F.lit(0), F.floor(F.size(lines) / 2).cast("int") - 1),
-                        lambda i: F.struct(lines[i * 2].alias("action"), lines[i * 2 + 1].alias("document")))
-    action = F.from_json(F.col("p.action"), "index struct<_id string, version long>")
-    acts = bodies.select(F.input_file_name().alias("f"), F.posexplode(pairs).alias("pos", "p")).select(
-        "f", "pos", action.alias("a"), F.col("p.document").alias("document"))
-    return acts.groupBy(F.col("a.index._id").alias("id")).agg(
-        F.max_by("document", F.struct(F.coalesce(F.col("a.index.version"), F.lit(-1)), "f", "pos"))
-        .alias("document"))
+    lines = bodies.select(F.input_file_name().alias("f"),
+                          F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    action = F.from_json(F.col("line"), "index struct<_id string, version long>")
+    acts = lines.select("f", "pos", action.alias("a")).filter(F.col("a.index._id").isNotNull()).select(
+        "f", (F.col("pos") + 1).alias("pos"), F.col("a.index._id").alias("id"),
+        F.coalesce(F.col("a.index.version"), F.lit(-1)).alias("version"))
+    docs = acts.join(lines.withColumnRenamed("line", "document"), ["f", "pos"])
+    return docs.groupBy("id").agg(F.max_by("document", F.struct("version", "f", "pos")).alias("document"))

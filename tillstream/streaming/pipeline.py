@@ -68,8 +68,8 @@ def write_detail(batch: DataFrame, batch_id: int, sinks: PipelineSinks) -> None:
     quarantine.write_quarantine(rejected, sinks.quarantine_folder, batch_id)
     sinks.transactions.upsert(jobs.latest_rows(jobs.versioned_rows(valid.filter(~over))), batch_id)
     latest = latest_in_arrival_order(valid)
-    docs = messages.encode_documents(latest).join(
-        latest.select(F.col("transaction_id").alias("id"), search_index.document_version().alias("version")), "id")
+    docs = latest.select(F.col("transaction_id").alias("id"), messages.document(latest).alias("document"),
+                         search_index.document_version().alias("version"))
     search_index.index_documents(docs, sinks.index_transport, sinks.index_name)
     classified.unpersist()
 
