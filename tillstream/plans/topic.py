@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream import schema as S
 from tillstream.operators import audits, messages, offsets
 from tillstream.operators.latest import latest_in_arrival_order
 from tillstream.operators.projections import transaction_rows as table_rows
+from tillstream.session import scratch_path
+from tillstream.sinks import quarantine
 from tillstream.sources.tables import offset_commits, topic_dump
 
 
@@ -118,7 +121,21 @@ LEFT JOIN c ON c.group_id = g.group_id AND c.topic = p.topic AND c."partition" =
 RESUME_GROUP = "detail-sink-v2"
 
 
+def resume(spark: SparkSession, records: DataFrame, commits: DataFrame, group: str, rows_folder: str,
+           quarantine_folder: str, commits_folder: str) -> DataFrame:
+    """Continue ``group`` from its positions: decode the records it has not processed,
+    write the valid rows and quarantine the rest, then append the group's new offset
+    commits, only after the rows are written.  Returns the written rows."""
+    pending = messages.classify(offsets.resume_from(records, commits, group)).persist()
+    messages.decoded(pending).write.mode("errorifexists").parquet(rows_folder)
+    quarantine.write_quarantine(messages.quarantined(pending), quarantine_folder)
+    offsets.next_commits(pending, group).write.mode("append").parquet(commits_folder)
+    pending.unpersist()
+    return spark.read.schema(S.DECODED).parquet(rows_folder)
+
+
 def resume_ingest(spark: SparkSession, root: str, group: str = RESUME_GROUP) -> DataFrame:
     """The decoded records a stopped consumer group has not processed yet."""
-    pending = offsets.resume_from(records(spark, root), offset_commits(spark, root), group)
-    return messages.decoded(messages.classify(pending))
+    run = scratch_path(spark, "resume-ingest")
+    return resume(spark, records(spark, root), offset_commits(spark, root), group, f"{run}/rows",
+                  f"{run}/quarantine", f"{run}/commits")

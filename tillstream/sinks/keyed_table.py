@@ -42,7 +42,8 @@ class KeyedTable:
     table: TableDef
     version: tuple[str, ...]
 
-    def create_if_absent(self) -> None:
+    def create_if_absent(self) -> bool:
+        """Create the table with its primary key unless it exists; True when created."""
         raise NotImplementedError
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -92,9 +93,11 @@ class SnapshotKeyedTable(KeyedTable):
             return self.spark.createDataFrame([], self._stored_schema())
         return self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{snaps[-1][1]}")
 
-    def create_if_absent(self) -> None:
-        if not self._snapshots():
-            self._commit(self.spark.createDataFrame([], self._stored_schema()), "create")
+    def create_if_absent(self) -> bool:
+        if self._snapshots():
+            return False
+        self._commit(self.spark.createDataFrame([], self._stored_schema()), "create")
+        return True
 
     def _commit(self, rows: DataFrame, tag: str) -> None:
         # Number past every snapshot folder, committed or not, so an interrupted
@@ -107,9 +110,22 @@ class SnapshotKeyedTable(KeyedTable):
     def applied(self, batch_id: int) -> bool:
         return any(name.endswith(f"-b{batch_id}") for _, name in self._snapshots())
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if batch_id is not None and self.applied(batch_id):
-            return
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, attempts: int = 3) -> None:
+        """Merge ``rows`` into a new snapshot.  A failed attempt leaves no committed
+        snapshot and is retried; a batch id already committed is skipped, so a retry or
+        a replay is never applied twice."""
+        for attempt in range(attempts):
+            if batch_id is not None and self.applied(batch_id):
+                return
+            try:
+                self._merge(rows, batch_id)
+                return
+            except Exception:
+                if attempt == attempts - 1:
+                    raise
+                time.sleep(0.5 * (attempt + 1))
+
+    def _merge(self, rows: DataFrame, batch_id: int | None) -> None:
         stored = self._stored_schema()
         incoming = rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
                                  else F.lit(None).cast(f.dataType).alias(f.name) for f in stored.fields])
@@ -176,12 +192,28 @@ class JdbcKeyedTable(KeyedTable):
                 time.sleep(min(2 ** attempt * 0.2, 5.0))
         raise last
 
-    def create_if_absent(self) -> None:
+    def exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        props = jvm.java.util.Properties()
+        for k in ("user", "password"):
+            if k in self.options:
+                props.setProperty(k, self.options[k])
+        conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
+        try:
+            tables = conn.getMetaData().getTables(None, None, self.table.name, None)
+            return bool(tables.next())
+        finally:
+            conn.close()
+
+    def create_if_absent(self) -> bool:
+        if self.exists():
+            return False
         ddl = self.table.ddl("postgresql")
         if self.version:
             extra = ", ".join(f"{v} {'TIMESTAMPTZ' if v == 'record_timestamp' else 'BIGINT'}" for v in self.version)
             ddl = ddl.replace(", PRIMARY KEY", f", {extra}, PRIMARY KEY")
         self._execute(ddl)
+        return True
 
     def merge_sql(self, staging: str) -> str:
         cols = list(self.table.columns) + list(self.version)

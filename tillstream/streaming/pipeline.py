@@ -49,9 +49,8 @@ class PipelineSinks:
 
 def create_tables(sinks: PipelineSinks, initial: DataFrame | None = None) -> None:
     """Create the four tables when absent; ``initial`` rows seed a new transactions table."""
-    fresh = not hasattr(sinks.transactions, "_snapshots") or not sinks.transactions._snapshots()
-    sinks.transactions.create_if_absent()
-    if initial is not None and fresh:
+    created = sinks.transactions.create_if_absent()
+    if initial is not None and created:
         sinks.transactions.upsert(initial)
     for table in sinks.totals.values():
         table.create_if_absent()
