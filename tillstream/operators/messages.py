@@ -48,8 +48,6 @@ JSON_OPTIONS = {
     "allowLeadingZeros": "false",
 }
 
-# A JSON object spans the whole value; the parser alone would accept trailing text.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 # ISO-8601 local date-time: T separator, seconds optional, 0 to 9 fraction digits, no zone.
 ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 # A decimal number, as a JSON number's text or inside a JSON string.
@@ -71,51 +69,69 @@ def _number(raw: Column) -> tuple[Column, Column]:
     return ok, value
 
 
+def _once(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
+    """``fields`` computed once per row, as new columns next to ``keep``.
+
+    They are produced by a one-row generator: a filter on them cannot be pushed
+    below it and expressions built on them read plain columns, so each is evaluated
+    exactly once per record even where Spark does not share common subexpressions
+    (inside CASE branches, or when the JSON parse has no generated code).
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
 def classify(records: DataFrame) -> DataFrame:
     """Every topic record with its decoded fields and ``reason`` (null when valid).
 
     Output columns: topic, partition, offset, timestamp, key (text), value (text),
     reason, and the twelve transaction columns (meaningful only when reason is null).
+    Decoding runs in three narrow steps, each once per record: parse the value,
+    extract the raw field texts, convert them; the rules then read plain columns.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)
-    # The parse sits in a one-row generator, which filters on the decoded fields cannot
-    # be pushed below; without it each field reference would parse the value again.
-    base = records.select(
-        "topic", "partition", "offset", "timestamp",
-        F.col("key").cast("string").alias("key"),
-        text.alias("value"),
-        F.explode(F.array(F.when(text.rlike(_OBJECT_SHAPE), parsed))).alias("__m"),
-    )
-    m = F.col("__m")
-
-    def raw(key: str) -> Column:
-        return F.try_element_at(m, F.lit(key))
-
+    trimmed = F.trim(text, F.lit(" \t\r\n"))
+    shaped = trimmed.startswith("{") & trimmed.endswith("}")
+    keep = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    parsed = _once(
+        records.select("topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"),
+                       text.alias("value")),
+        keep, [F.when(shaped, F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)).alias("m")])
+    m = F.col("m")
     # Map keys are unique, so a key outside the twelve names shows as more keys than
-    # known names present.  Plain expressions here keep the filter in generated code,
-    # where the parse is evaluated once per record and shared by every field.
+    # known names present.
     known_present = sum(F.map_contains_key(m, k).cast("int") for k in S.JSON_KEYS)
-    unknown_key = F.size(m) > known_present
-    raw_id = raw("transactionId")
-    raw_date = raw("transactionDate")
-    ts = F.when(raw_date.rlike(ISO_LOCAL_PATTERN), raw_date.try_cast("timestamp_ntz"))
+    extracted = _once(parsed, keep, [
+        m.isNull().alias("malformed"),
+        (F.size(m) > known_present).alias("unknown_key"),
+        *[F.try_element_at(m, F.lit(k)).alias(f"raw_{k}") for k in S.JSON_KEYS],
+    ])
+
+    def raw(key: str) -> Column:
+        return F.col(f"raw_{key}")
 
+    raw_id, raw_date = raw("transactionId"), raw("transactionDate")
     price_ok, price = _number(raw("productPrice"))
     total_ok, total = _number(raw("totalSales"))
     qty_ok, qty_double = _number(raw("productQuantity"))
-    truncated = F.when(qty_double >= 0, F.floor(qty_double)).otherwise(F.ceil(qty_double))
+    converted = _once(extracted, keep + ["malformed", "unknown_key"] + [f"raw_{k}" for k in S.JSON_KEYS], [
+        (raw_id.isNotNull() & raw_id.rlike(UUID_PATTERN)).alias("id_ok"),
+        F.when(raw_date.rlike(ISO_LOCAL_PATTERN), raw_date.try_cast("timestamp_ntz")).alias("ts"),
+        (price_ok & price.isNotNull()).alias("price_ok"), price.alias("price"),
+        (total_ok & total.isNotNull()).alias("total_ok"), total.alias("total"),
+        (qty_ok & qty_double.isNotNull()).alias("qty_ok"),
+        F.when(qty_double >= 0, F.floor(qty_double)).otherwise(F.ceil(qty_double)).alias("qty_trunc"),
+    ])
+    truncated = F.col("qty_trunc")
     qty_in_range = (truncated >= F.lit(_INT_MIN)) & (truncated <= F.lit(_INT_MAX))
-    numbers_ok = price_ok & price.isNotNull() & total_ok & total.isNotNull() & qty_ok & qty_double.isNotNull() \
-        & qty_in_range
+    numbers_ok = F.col("price_ok") & F.col("total_ok") & F.col("qty_ok") & qty_in_range
 
     reason = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(m.isNull(), F.lit("malformed"))
-        .when(unknown_key, F.lit("unknown_key"))
-        .when(raw_id.isNull() | ~raw_id.rlike(UUID_PATTERN), F.lit("bad_id"))
+        .when(F.col("malformed"), F.lit("malformed"))
+        .when(F.col("unknown_key"), F.lit("unknown_key"))
+        .when(~F.col("id_ok"), F.lit("bad_id"))
         .when(raw("productCategory").isNull() | raw_date.isNull(), F.lit("missing_field"))
-        .when(ts.isNull(), F.lit("bad_date"))
+        .when(F.col("ts").isNull(), F.lit("bad_date"))
         .when(~F.coalesce(numbers_ok, F.lit(False)), F.lit("bad_number"))
     )
 
@@ -124,18 +140,17 @@ def classify(records: DataFrame) -> DataFrame:
         if column == "transaction_id":
             expr = F.lower(raw_id)
         elif column == "transaction_date":
-            expr = ts
+            expr = F.col("ts")
         elif column == "product_price":
-            expr = price
+            expr = F.col("price")
         elif column == "total_sales":
-            expr = total
+            expr = F.col("total")
         elif column == "product_quantity":
             expr = F.when(qty_in_range, truncated.cast("int"))
         else:
             expr = raw(json_key)
         fields.append(expr.cast(dtype).alias(column))
-    return base.select("topic", "partition", "offset", "timestamp", "key", "value",
-                       reason.alias("reason"), *fields)
+    return converted.select(*keep, reason.alias("reason"), *fields)
 
 
 def decoded(classified: DataFrame) -> DataFrame:
