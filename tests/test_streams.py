@@ -11,7 +11,7 @@ from tillstream.plans import delivery, streams
 from tillstream.session import scratch_path
 from tillstream.sinks.keyed_table import SnapshotKeyedTable
 from tillstream.sources.topic_stream import dump_stream
-from tillstream.streaming import jobs, pipeline
+from tillstream.streaming import jobs, sales_job
 
 
 @pytest.fixture(scope="module")
@@ -85,11 +85,13 @@ def test_ingest_keeps_each_record_once(spark, odd):
 
 
 def test_running_rows_end_at_totals(spark, odd):
+    arrival = spark.read.parquet(f"{odd}/txn_messages.parquet").select("partition", "offset", "timestamp").distinct()
+    rows = streams.stream_running_sales(spark, odd).join(arrival, ["partition", "offset"]).collect()
     last = {}
-    for r in streams.stream_running_sales(spark, odd).collect():
-        last.setdefault(r.category, []).append(r)
+    for r in sorted(rows, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        last[r.category] = r.running_sales
     totals = {r.category: r.total_sales for r in streams.stream_sales_per_category(spark, odd).collect()}
-    assert set(last) == set(totals)
+    assert last == totals
 
 
 def test_latest_transactions_do_not_depend_on_batches(spark, odd, sliced_dump):
@@ -103,13 +105,13 @@ def test_latest_transactions_do_not_depend_on_batches(spark, odd, sliced_dump):
     assert spark_bag(table.read()) == spark_bag(streams.stream_latest_transactions(spark, odd))
 
 
-def test_pipeline_outputs_agree(spark, odd):
+def test_sales_job_outputs_agree(spark, odd):
     from tillstream.plans import tables
     from tillstream.sinks.search_index import read_file_index
 
-    run = scratch_path(spark, "pipeline")
-    sinks = streams.sales_pipeline_sinks(spark, run)
-    detail, totals = pipeline.start(spark, lambda: streams.topic_source(spark, odd), sinks,
+    run = scratch_path(spark, "sales-job")
+    sinks = streams.sales_job_sinks(spark, run)
+    detail, totals = sales_job.start(spark, lambda: streams.topic_source(spark, odd), sinks,
                                     initial=tables.read_transactions(spark, odd))
     jobs.run(detail)
     jobs.run(totals)

@@ -19,7 +19,7 @@ from tillstream.operators import messages, ordered
 from tillstream.operators.audits import ARRIVAL_ORDER
 from tillstream.operators.latest import latest_in_arrival_order
 from tillstream.plans import topic
-from tillstream.session import scratch_path, ship_package
+from tillstream.session import local_fs_path, scratch_path, ship_package
 from tillstream.sinks import search_index
 from tillstream.sinks.keyed_table import SnapshotKeyedTable
 from tillstream.schema import TableDef
@@ -83,9 +83,5 @@ def index_rows(decoded: DataFrame) -> DataFrame:
 def index_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Index one document per transaction id and read the index back."""
     folder = folder or scratch_path(spark, "search-index")
-    index_decoded(topic.decoded(spark, root), search_index.FileTransport(_local(folder)))
+    index_decoded(topic.decoded(spark, root), search_index.FileTransport(local_fs_path(folder)))
     return search_index.read_file_index(spark, folder)
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -1,2 +1,2 @@
 """Structured Streaming jobs: ingest, stateful totals, running totals, latest versions,
-distinct shoppers and the whole sales pipeline."""
+distinct shoppers and the whole sales job."""

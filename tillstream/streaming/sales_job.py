@@ -34,7 +34,7 @@ from tillstream.streaming import jobs
 
 
 @dataclass
-class PipelineSinks:
+class SalesJobSinks:
     """Where the job writes: the four keyed tables, the index transport, the quarantine
     folder and one checkpoint folder per query."""
 
@@ -45,9 +45,10 @@ class PipelineSinks:
     detail_checkpoint: str
     totals_checkpoint: str
     index_name: str = "transactions"
+    print_rows: int = 0  # rows of each decoded micro-batch printed to the console
 
 
-def create_tables(sinks: PipelineSinks, initial: DataFrame | None = None) -> None:
+def create_tables(sinks: SalesJobSinks, initial: DataFrame | None = None) -> None:
     """Create the four tables when absent; ``initial`` rows seed a new transactions table."""
     created = sinks.transactions.create_if_absent()
     if initial is not None and created:
@@ -56,10 +57,12 @@ def create_tables(sinks: PipelineSinks, initial: DataFrame | None = None) -> Non
         table.create_if_absent()
 
 
-def write_detail(batch: DataFrame, batch_id: int, sinks: PipelineSinks) -> None:
+def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks) -> None:
     """One micro-batch of the detail query."""
     classified = messages.classify(batch).persist()
     valid = messages.decoded(classified)
+    if sinks.print_rows:
+        valid.show(sinks.print_rows, truncate=False)
     over = audits.has_oversize_text()
     rejected = messages.quarantined(classified).unionByName(
         valid.filter(over).select("partition", "offset", F.lit("oversize").alias("reason"),
@@ -73,7 +76,7 @@ def write_detail(batch: DataFrame, batch_id: int, sinks: PipelineSinks) -> None:
     classified.unpersist()
 
 
-def start(spark: SparkSession, source: Callable[[], DataFrame], sinks: PipelineSinks,
+def start(spark: SparkSession, source: Callable[[], DataFrame], sinks: SalesJobSinks,
           initial: DataFrame | None = None, trigger: dict | None = None, dedupe: bool = True):
     """Create the tables, then start the detail and totals queries; returns both."""
     ship_package(spark)
