@@ -188,3 +188,17 @@ def payment_mix_per_month(rows: DataFrame) -> DataFrame:
     )
     month_total = F.sum("transactions").over(Window.partitionBy("year", "month"))
     return per.withColumn("share", F.col("transactions") / month_total)
+
+
+def returns_per_category_month(rows: DataFrame) -> DataFrame:
+    """Returns (rows with a negative quantity) per category and month: how many, the units
+    taken back and the cents refunded, kept apart from the sales they reduce."""
+    returns = rows.filter(F.col("product_category").isNotNull() & F.col("transaction_date").isNotNull()
+                          & (F.col("product_quantity") < 0))
+    return (
+        returns.groupBy(F.col("product_category").alias("category"), F.year("transaction_date").alias("year"),
+                        F.month("transaction_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("returns"),
+             (-F.sum(F.col("product_quantity").cast("bigint"))).alias("units_returned"),
+             F.sum(cents("total_sales")).alias("refund_cents"))
+    )

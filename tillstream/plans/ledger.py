@@ -411,3 +411,17 @@ SELECT category, list_reduce(amounts, lambda acc, x: floor(100 * (acc + x) + 0.5
 FROM (SELECT product_category AS category,
              list(total_sales ORDER BY received_at, transaction_id, total_sales) AS amounts
       FROM {_COUNTED} WHERE product_category IS NOT NULL GROUP BY 1)"""
+
+
+def returns_per_category_month(spark: SparkSession, root: str) -> DataFrame:
+    """Returns per category and calendar month, with units taken back and cents refunded."""
+    return totals.returns_per_category_month(counted(spark, root))
+
+
+RETURNS_PER_CATEGORY_MONTH_SQL = f"""
+SELECT product_category AS category, CAST(year(transaction_date) AS INT) AS year,
+       CAST(month(transaction_date) AS INT) AS month, count(*) AS returns,
+       -CAST(sum(product_quantity) AS BIGINT) AS units_returned, sum({_CENTS}) AS refund_cents
+FROM {_COUNTED}
+WHERE product_category IS NOT NULL AND transaction_date IS NOT NULL AND product_quantity < 0
+GROUP BY 1, 2, 3"""
