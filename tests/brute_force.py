@@ -1,5 +1,5 @@
 """Brute-force Python statements of the decoding rules and the ordered folds, used as
-independent references by the tests."""
+independent statements of the rules by the tests."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag, spark_bag
-from reference import COLUMNS, KEYS, decode_value
+from brute_force import COLUMNS, KEYS, decode_value
 from tillstream import schema as S
 from tillstream.operators import messages
 from tillstream.plans import tables, topic
@@ -80,7 +80,7 @@ def test_reasons_of_hand_written_cases(spark):
         assert got[i] == reason, name
 
 
-def test_decoded_values_match_reference(spark):
+def test_decoded_values_match_brute_force(spark):
     dec = messages.decoded(messages.classify(_records(spark, CASES))).collect()
     got = {r.offset: r.asDict() for r in dec}
     for i, (name, value, reason) in enumerate(CASES):
@@ -108,7 +108,7 @@ def test_fail_mode_raises_on_a_bad_record(spark):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_decode_equals_reference_on_tables(spark, request, which):
+def test_decode_equals_brute_force_on_tables(spark, request, which):
     root = request.getfixturevalue(which)
     raw = spark.read.parquet(f"{root}/txn_messages.parquet").collect()
     distinct = {(r.topic, r.partition, r.offset): r for r in raw}

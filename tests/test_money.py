@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from reference import cent_running, stepwise
+from brute_force import cent_running, stepwise
 from tillstream.functions import cent_total, cents
 from tillstream.operators.ordered import fold_cents, fold_stepwise
 

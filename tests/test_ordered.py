@@ -5,7 +5,7 @@ import random
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from reference import cent_running, stepwise
+from brute_force import cent_running, stepwise
 from tillstream.operators import ordered
 
 
@@ -21,7 +21,7 @@ def _rows(seed, n, keys, sub_cent):
     return rows
 
 
-def _reference(rows, fold):
+def _sequential(rows, fold):
     by = {}
     for k, i, x in sorted(rows, key=lambda r: (r[0], r[1])):
         by.setdefault(k, []).append((i, x))
@@ -40,7 +40,7 @@ def test_running_cents_any_partitioning(spark, seed, parts, sub_cent):
     df = spark.createDataFrame(rows, "k string, i long, x double")
     got = {(r.k, r.i): r.running for r in ordered.running_total(df, ["k"], ["i"], "x", ordered.CENTS, "running",
                                                                  num_partitions=parts).collect()}
-    assert got == _reference(rows, cent_running)
+    assert got == _sequential(rows, cent_running)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -50,7 +50,7 @@ def test_stepwise_totals_any_partitioning(spark, seed, parts, sub_cent):
     df = spark.createDataFrame(rows, "k string, i long, x double")
     got = {r.k: r.t for r in ordered.final_total(df, ["k"], ["i"], "x", ordered.STEPWISE, "t",
                                                  num_partitions=parts).collect()}
-    ref = _reference(rows, stepwise)
+    ref = _sequential(rows, stepwise)
     last = {}
     for (k, i), v in sorted(ref.items()):
         last[k] = v
@@ -62,7 +62,7 @@ def test_stepwise_running_rows_one_hot_key(spark):
     df = spark.createDataFrame(rows, "k string, i long, x double")
     got = {(r.k, r.i): r.running for r in ordered.running_total(df, ["k"], ["i"], "x", ordered.STEPWISE,
                                                                  "running", num_partitions=16).collect()}
-    assert got == _reference(rows, stepwise)
+    assert got == _sequential(rows, stepwise)
 
 
 def test_composite_keys_and_single_rows(spark):

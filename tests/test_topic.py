@@ -8,7 +8,7 @@ import pytest
 
 from conftest import duck
 from helpers import bag, spark_bag
-from reference import COLUMNS, decode_value
+from brute_force import COLUMNS, decode_value
 from tillstream.plans import delivery, streams, tables, topic
 
 WITH_SQL = ["duplicate_deliveries", "commit_positions", "consumer_lag"]
@@ -24,7 +24,7 @@ def test_job_equals_sql(spark, request, which, name):
 
 
 def _valid_records(spark, root):
-    """(partition, offset, timestamp, row) of every valid distinct record, by the reference decoder."""
+    """(partition, offset, timestamp, row) of every valid distinct record, by the brute-force decoder."""
     seen = {}
     for r in spark.read.parquet(f"{root}/txn_messages.parquet").collect():
         seen[(r.topic, r.partition, r.offset)] = r

@@ -42,6 +42,11 @@ from tillstream.session import checkpoint_root, default_parallelism, ship_packag
 CENTS = "cents"
 STEPWISE = "stepwise"
 
+# Bytes of ranged input per partition, from Spark's size estimate, and the most
+# partitions a fold uses; the summary carried between passes has one row per partition.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_PARTITIONS = 100_000
+
 # Rows verified per vectorized step of the stepwise fold.
 _BLOCK = 4096
 # Above this many corrections inside one block, the block is folded row by row.
@@ -337,11 +342,22 @@ def _exact_starts(ranged: DataFrame, keys, amount, mode) -> tuple[dict[int, list
     raise RuntimeError("ordered fold did not settle")  # each round fixes at least one partition
 
 
+def partition_count(df: DataFrame) -> int:
+    """Partitions for ranging ``df``: the session's shuffle partitions, or more when Spark
+    estimates more than ``TARGET_PARTITION_BYTES`` per partition."""
+    base = default_parallelism(df.sparkSession)
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:  # no estimate: keep the session's setting
+        size = 0
+    return max(base, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))
+
+
 def _range(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     checkpoint_root(spark)
     ship_package(spark)
-    n = num_partitions or default_parallelism(spark)
+    n = num_partitions or partition_count(df)
     sort_cols = [F.col(c).asc_nulls_first() for c in list(keys) + list(order)]
     return df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).checkpoint(eager=True)
 

@@ -12,7 +12,7 @@ from tillstream.functions import calendar_date, cents
 def line_total(rows: DataFrame) -> DataFrame:
     """Unit price times quantity, unrounded, beside the total the record was sent with.
 
-    The sent total is never replaced: the totals trust it as the reference job did.
+    The sent total is never replaced: the totals trust the amount a record carries.
     """
     return rows.select(
         "transaction_id", "received_at", "product_price", "product_quantity", "total_sales",

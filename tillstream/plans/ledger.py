@@ -25,7 +25,7 @@ def counted(spark: SparkSession, root: str) -> DataFrame:
     return counted_rows(records(spark, root))
 
 
-# SQL building blocks for the reference statements (DuckDB dialect).
+# Building blocks of the SQL statements of the same results (DuckDB dialect).
 _COUNTED = "(SELECT DISTINCT * FROM txn_records)"
 _CENTS = "CAST(floor(total_sales * 100 + 0.5) AS BIGINT)"
 _TOTAL = f"CASE WHEN count(*) = 1 THEN max(total_sales) ELSE CAST(sum({_CENTS}) AS DOUBLE) / 100 END"
