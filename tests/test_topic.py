@@ -130,3 +130,80 @@ def test_rejects_per_hour_shares(spark, odd):
         sums[r.hour] += r.share
     assert all(math.isclose(v, 1.0) for v in sums.values())
     assert json.dumps(sorted({r.reason for r in topic.rejects_per_hour(spark, odd).collect()})) != "[]"
+
+
+def _cents(x):
+    return math.floor(100 * x + 0.5)
+
+
+def test_late_arrivals_brute_force(spark, odd, odd_valid):
+    import datetime as dt
+
+    want = defaultdict(lambda: [0, 0, None])
+    for p, o, ts, row in odd_valid:
+        broker = ts.astimezone(dt.timezone.utc) if ts.tzinfo else ts
+        broker = broker.replace(tzinfo=None)
+        delay = (broker - row["transaction_date"]).total_seconds()
+        w = want[broker.date()]
+        w[0] += 1
+        w[1] += delay > 3600
+        w[2] = delay if w[2] is None else max(w[2], delay)
+    got = {r.broker_date: [r.records, r.late_records, r.max_delay_seconds]
+           for r in topic.late_arrivals_per_day(spark, odd).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, late, worst) in want.items():
+        assert got[k][:2] == [n, late] and math.isclose(got[k][2], worst, abs_tol=1e-6)
+
+
+def test_rejects_per_hour_brute_force(spark, odd):
+    import datetime as dt
+
+    seen = {}
+    for r in spark.read.parquet(f"{odd}/txn_messages.parquet").collect():
+        seen[(r.topic, r.partition, r.offset)] = r
+    want = defaultdict(int)
+    for r in seen.values():
+        reason, _ = decode_value(bytes(r.value) if r.value is not None else None)
+        ts = r.timestamp.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.timestamp.tzinfo else r.timestamp
+        want[(ts.replace(minute=0, second=0, microsecond=0), reason or "valid")] += 1
+    got = {}
+    for r in topic.rejects_per_hour(spark, odd).collect():
+        hour = r.hour.astimezone(dt.timezone.utc).replace(tzinfo=None) if r.hour.tzinfo else r.hour
+        got[(hour, r.reason)] = r.records
+    assert got == dict(want)
+
+
+def test_double_count_audit_brute_force(spark, odd, odd_valid):
+    counted, latest = defaultdict(int), {}
+    for p, o, ts, row in odd_valid:
+        counted[row["product_category"]] += _cents(row["total_sales"])
+        latest[row["transaction_id"]] = row
+    latest_cents = defaultdict(int)
+    for row in latest.values():
+        latest_cents[row["product_category"]] += _cents(row["total_sales"])
+    got = {r.category: (r.counted_cents, r.latest_cents, r.excess_cents)
+           for r in topic.double_count_audit(spark, odd).collect()}
+    cats = set(counted) | set(latest_cents)
+    assert got == {c: (counted[c], latest_cents[c], counted[c] - latest_cents[c]) for c in cats}
+
+
+def test_backfill_brute_force(spark, odd):
+    def rank(row):
+        rest = tuple((0,) if row[c] is None else (1, row[c]) for c in COLUMNS)
+        return (row["received_at"], row["total_sales"], row["product_quantity"], rest)
+
+    want = {r.transaction_id: tuple(r) for r in tables.read_transactions(spark, odd).collect()}
+    best = {}
+    for r in spark.read.parquet(f"{odd}/txn_records.parquet").collect():
+        row = r.asDict()
+        if row["product_category"] is None or row["transaction_date"] is None:
+            continue
+        if any(isinstance(row[c], str) and len(row[c]) > 255 for c in COLUMNS):
+            continue
+        key = row["transaction_id"].lower()
+        if key not in best or rank(row) > rank(best[key]):
+            best[key] = row
+    for key, row in best.items():
+        want[key] = tuple([key] + [row[c] for c in COLUMNS[1:]])
+    got = {r.transaction_id: tuple(r) for r in tables.backfill_transactions(spark, odd).collect()}
+    assert got == want

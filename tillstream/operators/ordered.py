@@ -16,9 +16,11 @@ Two folds are supported:
               compose exactly and one summary pass gives the exact carries.
 ``stepwise``  total = ``floor(100 * (total + x) + 0.5) / 100`` after each row, the
               first row unrounded.  This is not associative for sub-cent amounts,
-              so carries are first estimated from cent sums, then checked by
-              folding each continuing partition from its proposed start; any
-              mismatch is corrected and checked again until every carry is exact.
+              so carries are first estimated from cent sums.  An estimate is exact
+              when no amount of the partition lies within rounding error of a .5
+              tie; other partitions are checked by folding them from their
+              proposed start, and any mismatch is corrected and checked again
+              until every carry is exact.
 
 The ranged rows are checkpointed to the cluster's checkpoint folder, so every pass
 reads the same partitions and a lost executor does not change the split.
@@ -213,6 +215,8 @@ _SUMMARY = T.StructType([
     T.StructField("first_x", T.DoubleType()),
     T.StructField("first_rest_cents", T.LongType()),
     T.StructField("first_all_cents", T.LongType()),
+    T.StructField("first_rest_tie", T.DoubleType()),
+    T.StructField("first_rest_abs", T.DoubleType()),
     T.StructField("last_key", T.StringType()),
     T.StructField("last_state", T.StringType()),
 ])
@@ -238,13 +242,18 @@ def _summarize(keys: Sequence[str], amount: str, mode: str):
                 st = _State()
             cx = np.floor(100.0 * x + 0.5).astype(np.int64)
             if segments == 1:
+                rest = x[1:] if first is None else x
                 if first is None:
-                    first = [kt, 0, float(x[0]), 0, 0]
+                    first = [kt, 0, float(x[0]), 0, 0, math.inf, 0.0]
                     first[3] = int(cx[1:].sum())
                 else:
                     first[3] += int(cx.sum())
                 first[1] += len(x)
                 first[4] += int(cx.sum())
+                if len(rest):
+                    scaled = 100.0 * rest
+                    first[5] = min(first[5], float(np.min(np.abs(scaled - np.floor(scaled) - 0.5))))
+                    first[6] += float(np.sum(np.abs(scaled))) + len(rest)
             _, st = _advance(mode, x, st)
             last_key = kt
         if first is None:
@@ -252,6 +261,7 @@ def _summarize(keys: Sequence[str], amount: str, mode: str):
         yield pd.DataFrame({
             "pid": [pid], "segments": [segments], "first_key": [first[0]], "first_n": [first[1]],
             "first_x": [first[2]], "first_rest_cents": [first[3]], "first_all_cents": [first[4]],
+            "first_rest_tie": [first[5]], "first_rest_abs": [first[6]],
             "last_key": [last_key], "last_state": [json.dumps(st.as_list())],
         })
 
@@ -280,6 +290,19 @@ def _check(keys: Sequence[str], amount: str, mode: str, starts: dict[int, list])
     return run
 
 
+# Relative rounding error allowed per step when deciding that a partition's estimate
+# is exact: a few units in the last place of the running total in cents.
+_STEP_ERROR = 8 * 2.0 ** -53
+
+
+def _estimate_is_exact(start: _State, row) -> bool:
+    """True when every step after the first adds exactly ``cents(x)``: each scaled
+    amount is farther from a .5 tie than the rounding error of any total the
+    partition can reach."""
+    reach = abs(start.total) * 100.0 + abs(float(row["first_x"])) * 100.0 + float(row["first_rest_abs"]) + 2.0
+    return float(row["first_rest_tie"]) > _STEP_ERROR * reach
+
+
 def _apply_estimate(mode: str, start: _State, row) -> _State:
     """State after a partition that holds only one key, estimated from its cent sums."""
     n = int(row["first_n"])
@@ -300,6 +323,7 @@ def _plan_starts(mode: str, summary: list, checked: dict[int, tuple]):
     """
     starts: dict[int, _State] = {}
     continues: set[int] = set()
+    exact: set[int] = set()
     prev_key = None
     prev_state = None
     prev_pid = None
@@ -314,26 +338,28 @@ def _plan_starts(mode: str, summary: list, checked: dict[int, tuple]):
                     end = checked[pid][1]
                 else:
                     end = _apply_estimate(mode, start, row)
+                    if mode == CENTS or _estimate_is_exact(start, row):
+                        exact.add(pid)
             else:
                 end = _State.of(json.loads(row["last_state"]))
         else:
             end = _State.of(json.loads(row["last_state"]))
         prev_key, prev_state, prev_pid = row["last_key"], end, pid
-    return starts, continues
+    return starts, continues, exact
 
 
 def _exact_starts(ranged: DataFrame, keys, amount, mode) -> tuple[dict[int, list], set[int]]:
     summary = sorted((r.asDict() for r in ranged.mapInPandas(_summarize(keys, amount, mode), _SUMMARY).collect()),
                      key=lambda r: r["pid"])
     if mode == CENTS:
-        starts, continues = _plan_starts(mode, summary, {})
+        starts, continues, _ = _plan_starts(mode, summary, {})
         return {p: s.as_list() for p, s in starts.items()}, continues
     single = {int(r["pid"]) for r in summary if int(r["segments"]) == 1}
     checked: dict[int, tuple[_State, _State]] = {}
     for _ in range(len(summary) + 1):
-        starts, continues = _plan_starts(mode, summary, checked)
+        starts, continues, exact = _plan_starts(mode, summary, checked)
         todo = {p: s.as_list() for p, s in starts.items()
-                if p in single and not (p in checked and checked[p][0] == s)}
+                if p in single and p not in exact and not (p in checked and checked[p][0] == s)}
         if not todo:
             return {p: s.as_list() for p, s in starts.items()}, continues
         ends = ranged.mapInPandas(_check(keys, amount, mode, todo), "pid int, end_state string").collect()
