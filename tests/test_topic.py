@@ -207,3 +207,18 @@ def test_backfill_brute_force(spark, odd):
         want[key] = tuple([key] + [row[c] for c in COLUMNS[1:]])
     got = {r.transaction_id: tuple(r) for r in tables.backfill_transactions(spark, odd).collect()}
     assert got == want
+
+
+def test_kafka_start_offsets_cover_every_partition(spark, odd):
+    from tillstream.operators import offsets
+    from tillstream.sources.tables import offset_commits
+
+    commits = offset_commits(spark, odd)
+    positions = offsets.commit_positions(commits.filter(commits.group_id == "detail-sink-v2"))
+    parts = topic.records(spark, odd).select("topic", "partition")
+    spec = json.loads(offsets.starting_offsets_json(positions, parts))
+    want = {r.partition for r in parts.distinct().collect()}
+    assert {int(p) for p in spec["shop.orders.v1"]} == want
+    committed = {r.partition: r.committed_offset for r in positions.collect()}
+    for p, off in spec["shop.orders.v1"].items():
+        assert off == committed.get(int(p), offsets.EARLIEST)
