@@ -47,6 +47,7 @@ class KeyedTable:
         raise NotImplementedError
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or overwrite ``rows``, which hold at most one row per key."""
         raise NotImplementedError
 
     def read(self) -> DataFrame:
