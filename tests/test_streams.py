@@ -53,8 +53,8 @@ def test_totals_equal_batch_fold_over_many_batches(spark, odd, sliced_dump):
                        "month": S.SALES_PER_MONTH_TABLE}.items()}
     for t in tables_by_kind.values():
         t.create_if_absent()
-    rows = jobs.totals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)))
-    q = jobs.run(jobs.write_totals(rows, tables_by_kind, f"{run}/checkpoint"))
+    q = jobs.run(jobs.write_totals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)),
+                                   tables_by_kind, f"{run}/checkpoint"))
     assert len(q.recentProgress) >= len(sliced_dump)
     for kind, fn in (("category", delivery.upsert_sales_per_category), ("day", delivery.upsert_sales_per_day),
                      ("month", delivery.upsert_sales_per_month)):
@@ -68,8 +68,8 @@ def test_restart_resumes_from_checkpoint(spark, odd, sliced_dump):
     table.create_if_absent()
 
     def once():
-        rows = jobs.totals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)), ("category",))
-        jobs.run(jobs.write_totals(rows, {"category": table}, f"{run}/checkpoint"))
+        jobs.run(jobs.write_totals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)),
+                                   {"category": table}, f"{run}/checkpoint"))
 
     once()
     for i, f in enumerate(sliced_dump[2:], start=2):
@@ -119,3 +119,15 @@ def test_sales_job_outputs_agree(spark, odd):
     assert spark_bag(sinks.totals["month"].read()) == spark_bag(delivery.upsert_sales_per_month(spark, odd))
     assert spark_bag(read_file_index(spark, run.replace("file:", "") + "/index")) == \
         spark_bag(delivery.index_documents(spark, odd))
+
+
+def test_replayed_micro_batch_is_not_folded_twice(spark, odd):
+    from tillstream.plans import topic
+
+    table = SnapshotKeyedTable(spark, scratch_path(spark, "replay"), S.SALES_PER_DAY_TABLE)
+    table.create_if_absent()
+    batch = topic.decoded(spark, odd)
+    jobs.fold_totals(batch, "day", table, batch_id=0)
+    once = spark_bag(table.read())
+    jobs.fold_totals(batch, "day", table, batch_id=0)
+    assert spark_bag(table.read()) == once == spark_bag(delivery.upsert_sales_per_day(spark, odd))

@@ -66,6 +66,11 @@ def month_key() -> dict[str, Column]:
     return {"year": F.year("transaction_date"), "month": F.month("transaction_date")}
 
 
+def table_key(kind: str) -> dict[str, Column]:
+    """Key columns of the sales_per_category, sales_per_day or sales_per_month table."""
+    return {"category": category_key, "day": day_key, "month": month_key}[kind]()
+
+
 def sales_per_category(rows: DataFrame) -> DataFrame:
     return sales_by(rows, category_key(), ("product_category",))
 

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import schema as S
-from tillstream.functions import calendar_date
-from tillstream.operators import messages, ordered
+from tillstream.operators import messages, ordered, totals
 from tillstream.operators.audits import ARRIVAL_ORDER
 from tillstream.operators.latest import latest_in_arrival_order
 from tillstream.plans import topic
@@ -24,13 +23,6 @@ from tillstream.sinks import search_index
 from tillstream.sinks.keyed_table import SnapshotKeyedTable
 from tillstream.schema import TableDef
 
-def totals_keys(kind: str) -> dict:
-    """Output key columns of a totals table, as expressions over decoded records."""
-    return {
-        "category": {"category": F.col("product_category")},
-        "day": {"transaction_date": calendar_date("transaction_date")},
-        "month": {"year": F.year("transaction_date"), "month": F.month("transaction_date")},
-    }[kind]
 TOTALS_TABLES: dict[str, TableDef] = {
     "category": S.SALES_PER_CATEGORY_TABLE,
     "day": S.SALES_PER_DAY_TABLE,
@@ -40,7 +32,7 @@ TOTALS_TABLES: dict[str, TableDef] = {
 
 def stepwise_totals(decoded: DataFrame, kind: str) -> DataFrame:
     """Per key of ``kind``, the total folded over all records in arrival order."""
-    keys = totals_keys(kind)
+    keys = totals.table_key(kind)
     rows = decoded.select(*[e.alias(n) for n, e in keys.items()], *ARRIVAL_ORDER, "total_sales")
     return ordered.final_total(rows, list(keys), list(ARRIVAL_ORDER), mode=ordered.STEPWISE)
 

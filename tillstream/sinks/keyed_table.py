@@ -50,6 +50,10 @@ class KeyedTable:
         """Insert or overwrite ``rows``, which hold at most one row per key."""
         raise NotImplementedError
 
+    def applied(self, batch_id: int) -> bool:
+        """Whether the upsert of micro-batch ``batch_id`` is already committed."""
+        raise NotImplementedError
+
     def read(self) -> DataFrame:
         raise NotImplementedError
 
@@ -169,6 +173,28 @@ class JdbcKeyedTable(KeyedTable):
         self.retries = retries
         self.batch_size = batch_size
 
+    @property
+    def _marker(self) -> str:
+        return f"{self.table.name}_batches"
+
+    def applied(self, batch_id: int) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], self._props())
+        try:
+            stmt = conn.createStatement()
+            stmt.execute(f"CREATE TABLE IF NOT EXISTS {self._marker} (batch_id BIGINT PRIMARY KEY)")
+            rs = stmt.executeQuery(f"SELECT 1 FROM {self._marker} WHERE batch_id = {int(batch_id)}")
+            return bool(rs.next())
+        finally:
+            conn.close()
+
+    def _props(self):
+        props = self.spark.sparkContext._jvm.java.util.Properties()
+        for k in ("user", "password"):
+            if k in self.options:
+                props.setProperty(k, self.options[k])
+        return props
+
     def _execute(self, sql: str) -> None:
         jvm = self.spark.sparkContext._jvm
         props = jvm.java.util.Properties()
@@ -182,9 +208,12 @@ class JdbcKeyedTable(KeyedTable):
             try:
                 conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
                 try:
+                    conn.setAutoCommit(False)
                     stmt = conn.createStatement()
-                    stmt.execute(sql)
+                    for statement in sql.split(";\n"):
+                        stmt.execute(statement)
                     stmt.close()
+                    conn.commit()
                 finally:
                     conn.close()
                 return
@@ -232,9 +261,15 @@ class JdbcKeyedTable(KeyedTable):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         staging = f"{self.table.name}_staging_{batch_id if batch_id is not None else uuid.uuid4().hex[:8]}"
         cols = list(self.table.columns) + list(self.version)
+        if batch_id is not None and self.applied(batch_id):
+            return
         (rows.select(*cols).write.format("jdbc").options(**self.options)
          .option("dbtable", staging).option("batchsize", str(self.batch_size)).mode("overwrite").save())
-        self._execute(self.merge_sql(staging))
+        merge = self.merge_sql(staging)
+        if batch_id is not None:
+            # The merge and the batch marker commit in one transaction.
+            merge += f";\nINSERT INTO {self._marker} (batch_id) VALUES ({int(batch_id)}) ON CONFLICT DO NOTHING"
+        self._execute(merge)
         self._execute(f"DROP TABLE IF EXISTS {staging}")
 
     def read(self) -> DataFrame:

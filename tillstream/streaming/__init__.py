@@ -1,2 +1,2 @@
-"""Structured Streaming jobs: ingest, stateful totals, running totals, latest versions,
+"""Structured Streaming jobs: ingest, running totals per key, running totals per record, latest versions,
 distinct shoppers and the whole sales job."""

@@ -8,9 +8,11 @@ It runs as two queries over the same source, each with its own checkpoint:
            upserted into the transactions table, and every id's latest document is
            indexed.  Rows and documents carry their arrival position as version, so
            a replayed or late batch never replaces newer data.
-*totals*   stateful: one fold per (kind, key) in Spark's state store, whose changed
-           totals are upserted into ``sales_per_category``, ``sales_per_day`` and
-           ``sales_per_month`` after every micro-batch.
+*totals*   each micro-batch is folded in arrival order by the distributed ordered
+           fold, seeded with the stored totals of the keys it touches, and the
+           changed totals are upserted into ``sales_per_category``,
+           ``sales_per_day`` and ``sales_per_month``; the tables are the fold's
+           state, and a replayed batch is skipped by its id.
 
 All tables are created before either query starts.  The two outputs commit
 separately and are consistent with each other once both have drained the source.
@@ -85,6 +87,5 @@ def start(spark: SparkSession, source: Callable[[], DataFrame], sinks: SalesJobS
     detail_input = jobs.distinct_positions(source(), dedupe)
     detail = (detail_input.writeStream.foreachBatch(lambda b, i: write_detail(b, i, sinks))
               .option("checkpointLocation", sinks.detail_checkpoint).trigger(**trig).start())
-    totals_rows = jobs.totals(jobs.decode(source(), dedupe), tuple(sinks.totals))
-    totals = jobs.write_totals(totals_rows, sinks.totals, sinks.totals_checkpoint, trig)
+    totals = jobs.write_totals(jobs.decode(source(), dedupe), sinks.totals, sinks.totals_checkpoint, trig)
     return detail, totals
