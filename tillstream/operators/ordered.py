@@ -232,7 +232,9 @@ def _summarize(keys: Sequence[str], amount: str, mode: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = _partition_id()
         segments = 0
-        first = None  # [key, n, x0, rest_cents, all_cents]
+        # first segment: key, rows, first amount, cents after the first row, all cents,
+        # closest distance of a later scaled amount to a .5 tie, and their absolute sum
+        first = None
         last_key = None
         st = _State()
         for pdf, a, b, kt, cont in _runs(batches, keys):
@@ -318,8 +320,8 @@ def _plan_starts(mode: str, summary: list, checked: dict[int, tuple]):
 
     ``checked`` maps a single-key partition to (start, exact end state) from a check
     pass; other ends come from the partition's own fold or a cent-sum estimate.
-    Returns the starts and the set of partitions whose last key continues into the
-    next partition.
+    Returns the starts, the partitions whose last key continues into the next
+    partition, and the single-key partitions whose estimate is known to be exact.
     """
     starts: dict[int, _State] = {}
     continues: set[int] = set()
