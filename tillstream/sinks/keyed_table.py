@@ -51,7 +51,10 @@ class KeyedTable:
         raise NotImplementedError
 
     def applied(self, batch_id: int) -> bool:
-        """Whether the upsert of micro-batch ``batch_id`` is already committed."""
+        """Whether the upsert of micro-batch ``batch_id`` is already committed.
+
+        Batch ids are those of the one streaming query that writes the table.
+        """
         raise NotImplementedError
 
     def read(self) -> DataFrame:
@@ -196,11 +199,9 @@ class JdbcKeyedTable(KeyedTable):
         return props
 
     def _execute(self, sql: str) -> None:
+        """Run ``;``-and-newline separated statements in one transaction, with retries."""
         jvm = self.spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k in ("user", "password"):
-            if k in self.options:
-                props.setProperty(k, self.options[k])
+        props = self._props()
         if "driver" in self.options:
             jvm.java.lang.Class.forName(self.options["driver"])
         last = None
@@ -224,11 +225,7 @@ class JdbcKeyedTable(KeyedTable):
 
     def exists(self) -> bool:
         jvm = self.spark.sparkContext._jvm
-        props = jvm.java.util.Properties()
-        for k in ("user", "password"):
-            if k in self.options:
-                props.setProperty(k, self.options[k])
-        conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], props)
+        conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], self._props())
         try:
             tables = conn.getMetaData().getTables(None, None, self.table.name, None)
             return bool(tables.next())
