@@ -25,3 +25,11 @@ def test_decoding_parses_once_in_generated_code(spark, sf001):
     plan = _plan(df)
     assert "Generate" in plan and "Python" not in plan
     assert plan.count("from_json(") == 1
+
+
+def test_runner_finds_every_job():
+    from tillstream import run
+
+    names = set(run.jobs())
+    assert {"sales_per_category", "decode_transactions", "upsert_transactions", "index_documents",
+            "stream_sales_sinks", "returns_per_category_month"} <= names
