@@ -24,6 +24,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders holding the files that match ``pattern``, in one listing."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    return [] if found is None else [s.getPath().getParent().getName() for s in found]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

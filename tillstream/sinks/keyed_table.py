@@ -80,11 +80,8 @@ class SnapshotKeyedTable(KeyedTable):
         self.version = version
 
     def _snapshots(self) -> list[tuple[int, str]]:
-        out = []
-        for name in files.list_names(self.spark, self.path):
-            if name.startswith("v=") and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(name[2:].split("-")[0]), name))
-        return sorted(out)
+        committed = files.glob_parents(self.spark, f"{self.path}/v=*/_SUCCESS")
+        return sorted((int(name[2:].split("-")[0]), name) for name in committed)
 
     def _stored_schema(self):
         from pyspark.sql import types as T
