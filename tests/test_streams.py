@@ -131,3 +131,16 @@ def test_replayed_micro_batch_is_not_folded_twice(spark, odd):
     once = spark_bag(table.read())
     jobs.fold_totals(batch, "day", table, batch_id=0)
     assert spark_bag(table.read()) == once == spark_bag(delivery.upsert_sales_per_day(spark, odd))
+
+
+def test_late_arrivals_stream_equals_batch(spark, odd, sliced_dump):
+    from tillstream.operators import audits
+    from tillstream.plans import topic
+
+    folder = _stream_of(spark, list(reversed(sliced_dump)), len(sliced_dump))
+    run = scratch_path(spark, "late")
+    table = SnapshotKeyedTable(spark, f"{run}/t", jobs.LATE_ARRIVALS_TABLE)
+    table.create_if_absent()
+    rows = jobs.late_arrivals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)))
+    jobs.run(jobs.write_keyed(rows, table, f"{run}/checkpoint"))
+    assert spark_bag(table.read()) == spark_bag(audits.late_arrivals(topic.decoded(spark, odd), "hour"))

@@ -80,16 +80,19 @@ def double_count_audit(decoded: DataFrame) -> DataFrame:
 LATE_AFTER_SECONDS = 3600
 
 
-def late_arrivals_per_day(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
-    """Per UTC broker day: records, records later than the threshold, and the worst delay.
+def late_arrivals(decoded: DataFrame, per: str = "day", late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC broker day (``per="day"``, column ``broker_date``) or hour (``per="hour"``,
+    column ``hour``): records, records later than the threshold, and the worst delay.
 
     The wall-clock transaction time is read as UTC for the comparison; a negative delay
-    means the producer's clock was ahead of the broker.
+    means the producer's clock was ahead of the broker.  The aggregate is partial and
+    mergeable, so it also runs as an update-mode streaming aggregation.
     """
     delay = (F.unix_micros("timestamp") - micros_since_epoch_ntz("transaction_date")) / F.lit(1e6)
+    bucket = utc_date("timestamp").alias("broker_date") if per == "day" else utc_hour("timestamp").alias("hour")
     return (
-        decoded.select(utc_date("timestamp").alias("broker_date"), delay.alias("delay"))
-        .groupBy("broker_date")
+        decoded.select(bucket, delay.alias("delay"))
+        .groupBy("broker_date" if per == "day" else "hour")
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count(F.when(F.col("delay") > late_after_seconds, True)).alias("late_records"),
@@ -98,6 +101,11 @@ def late_arrivals_per_day(decoded: DataFrame, late_after_seconds: int = LATE_AFT
     )
 
 
+def late_arrivals_per_day(decoded: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC broker day: records, records later than the threshold, and the worst delay."""
+    return late_arrivals(decoded, "day", late_after_seconds)
+
+
 def oversize_fields(decoded: DataFrame, limit: int = S.MAX_TEXT_LENGTH) -> DataFrame:
     """One row per record and text column longer than ``limit`` code points."""
     text_columns = ["product_id", "product_name", "product_category", "product_brand", "currency",

@@ -113,7 +113,9 @@ class TableDef:
             T.DoubleType: "DOUBLE PRECISION",
             T.IntegerType: "INTEGER",
             T.TimestampNTZType: "TIMESTAMP",
+            T.TimestampType: "TIMESTAMPTZ",
             T.DateType: "DATE",
+            T.LongType: "BIGINT",
         }
         cols = []
         for f in self.schema.fields:
