@@ -425,3 +425,17 @@ SELECT product_category AS category, CAST(year(transaction_date) AS INT) AS year
 FROM {_COUNTED}
 WHERE product_category IS NOT NULL AND transaction_date IS NOT NULL AND product_quantity < 0
 GROUP BY 1, 2, 3"""
+
+
+def basket_size_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions, shoppers and units per transaction for every calendar day."""
+    return stats.basket_size_per_day(counted(spark, root))
+
+
+BASKET_SIZE_PER_DAY_SQL = f"""
+SELECT CAST(transaction_date AS DATE) AS transaction_date, count(*) AS transactions,
+       count(DISTINCT customer_id) AS customers,
+       CASE WHEN count(DISTINCT customer_id) > 0 THEN count(*) / count(DISTINCT customer_id) END
+         AS transactions_per_customer,
+       avg(CAST(product_quantity AS DOUBLE)) AS mean_units, max(product_quantity) AS max_units
+FROM {_COUNTED} WHERE transaction_date IS NOT NULL GROUP BY 1"""
