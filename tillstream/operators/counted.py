@@ -8,17 +8,8 @@ totals count every record they receive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def counted_rows(records: DataFrame) -> DataFrame:
     """Rows equal in all columns kept once (a hash aggregate over every column)."""
     return records.distinct()
-
-
-def require_present(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows whose given columns are all non-null."""
-    cond = None
-    for c in columns:
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return df if cond is None else df.filter(cond)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream import schema as S
 from tillstream.operators import audits, messages, offsets
-from tillstream.operators.latest import latest_in_arrival_order
 from tillstream.operators.projections import transaction_rows as table_rows
 from tillstream.session import scratch_path
 from tillstream.sinks import quarantine
@@ -83,11 +82,6 @@ def oversize_fields(spark: SparkSession, root: str) -> DataFrame:
     return audits.oversize_fields(decoded(spark, root))
 
 
-def latest_documents(spark: SparkSession, root: str) -> DataFrame:
-    """(id, document) of every id's latest valid record, as the search index holds them."""
-    return messages.encode_documents(latest_in_arrival_order(decoded(spark, root)))
-
-
 def commit_positions(spark: SparkSession, root: str) -> DataFrame:
     """Where each consumer group resumes in each partition."""
     return offsets.commit_positions(offset_commits(spark, root))
