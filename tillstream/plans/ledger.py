@@ -376,8 +376,7 @@ _RECEIPT_ORDER = ["received_at", "transaction_id", "total_sales"]
 
 
 def running_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Each logged transaction with its category's cent total up to and including it,
-    in order of receipt."""
+    """Each logged transaction with its category's cent total so far, in order of receipt."""
     rows = (
         counted(spark, root)
         .filter(F.col("product_category").isNotNull())
