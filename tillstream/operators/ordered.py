@@ -44,9 +44,12 @@ from tillstream.session import checkpoint_root, default_parallelism, ship_packag
 CENTS = "cents"
 STEPWISE = "stepwise"
 
-# Bytes of ranged input per partition, from Spark's size estimate, and the most
-# partitions a fold uses; the summary carried between passes has one row per partition.
+# Bytes of ranged input per partition, from Spark's size estimate: a fold aims at
+# TARGET_PARTITION_BYTES per partition, never splits small input finer than
+# MIN_PARTITION_BYTES, and uses at most MAX_PARTITIONS (the summary carried between
+# passes has one row per partition).
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MIN_PARTITION_BYTES = 8 * 1024 * 1024
 MAX_PARTITIONS = 100_000
 
 # Rows verified per vectorized step of the stepwise fold.
@@ -371,14 +374,16 @@ def _exact_starts(ranged: DataFrame, keys, amount, mode) -> tuple[dict[int, list
 
 
 def partition_count(df: DataFrame) -> int:
-    """Partitions for ranging ``df``: the session's shuffle partitions, or more when Spark
-    estimates more than ``TARGET_PARTITION_BYTES`` per partition."""
+    """Partitions for ranging ``df``: up to the session's shuffle partitions while each
+    holds at least ``MIN_PARTITION_BYTES``, and more when Spark estimates more than
+    ``TARGET_PARTITION_BYTES`` per partition."""
     base = default_parallelism(df.sparkSession)
     try:
         size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:  # no estimate: keep the session's setting
-        size = 0
-    return max(base, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))
+        return base
+    small = min(base, math.ceil(size / MIN_PARTITION_BYTES))
+    return max(1, small, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))
 
 
 def _range(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_partitions: int | None) -> DataFrame:
