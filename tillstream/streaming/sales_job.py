@@ -59,8 +59,10 @@ def create_tables(sinks: SalesJobSinks, initial: DataFrame | None = None) -> Non
         table.create_if_absent()
 
 
-def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks) -> None:
+def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks, dedupe: bool = True) -> None:
     """One micro-batch of the detail query."""
+    if dedupe:
+        batch = messages.distinct_records(batch)
     classified = messages.classify(batch).persist()
     valid = messages.decoded(classified)
     if sinks.print_rows:
@@ -84,8 +86,9 @@ def start(spark: SparkSession, source: Callable[[], DataFrame], sinks: SalesJobS
     ship_package(spark)
     create_tables(sinks, initial)
     trig = trigger or {"availableNow": True}
-    detail_input = jobs.distinct_positions(source(), dedupe)
-    detail = (detail_input.writeStream.foreachBatch(lambda b, i: write_detail(b, i, sinks))
-              .option("checkpointLocation", sinks.detail_checkpoint).trigger(**trig).start())
+    # The detail outputs carry arrival versions, so a record repeated in a later batch
+    # changes nothing; repeats are removed within each batch only, with no state.
+    detail = jobs.started(source().writeStream.foreachBatch(lambda b, i: write_detail(b, i, sinks, dedupe))
+                          .option("checkpointLocation", sinks.detail_checkpoint).trigger(**trig), spark)
     totals = jobs.write_totals(jobs.decode(source(), dedupe), sinks.totals, sinks.totals_checkpoint, trig)
     return detail, totals
