@@ -379,7 +379,7 @@ def partition_count(df: DataFrame) -> int:
     ``TARGET_PARTITION_BYTES`` per partition."""
     base = default_parallelism(df.sparkSession)
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate: keep the session's setting
         return base
     small = min(base, math.ceil(size / MIN_PARTITION_BYTES))
