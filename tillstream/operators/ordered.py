@@ -44,13 +44,9 @@ from tillstream.session import checkpoint_root, default_parallelism, ship_packag
 CENTS = "cents"
 STEPWISE = "stepwise"
 
-# Bytes of ranged input per partition, from Spark's size estimate: a fold aims at
-# TARGET_PARTITION_BYTES per partition, never splits small input finer than
-# MIN_PARTITION_BYTES, and uses at most MAX_PARTITIONS (the summary carried between
-# passes has one row per partition).
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Smallest share of the ranged input per partition, from Spark's size estimate: small
+# inputs are not split finer than this.
 MIN_PARTITION_BYTES = 8 * 1024 * 1024
-MAX_PARTITIONS = 100_000
 
 # Rows verified per vectorized step of the stepwise fold.
 _BLOCK = 4096
@@ -374,16 +370,16 @@ def _exact_starts(ranged: DataFrame, keys, amount, mode) -> tuple[dict[int, list
 
 
 def partition_count(df: DataFrame) -> int:
-    """Partitions for ranging ``df``: up to the session's shuffle partitions while each
-    holds at least ``MIN_PARTITION_BYTES``, and more when Spark estimates more than
-    ``TARGET_PARTITION_BYTES`` per partition."""
+    """Partitions for ranging ``df``: the session's shuffle partitions, which a cluster
+    sizes for its data, or fewer when Spark estimates less than ``MIN_PARTITION_BYTES``
+    per partition.  An estimate never raises the count, since estimates of joins can be
+    far too large."""
     base = default_parallelism(df.sparkSession)
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:  # no estimate: keep the session's setting
         return base
-    small = min(base, math.ceil(size / MIN_PARTITION_BYTES))
-    return max(1, small, min(MAX_PARTITIONS, math.ceil(size / TARGET_PARTITION_BYTES)))
+    return max(1, min(base, math.ceil(size / MIN_PARTITION_BYTES)))
 
 
 def _range(df: DataFrame, keys: Sequence[str], order: Sequence[str], num_partitions: int | None) -> DataFrame:
