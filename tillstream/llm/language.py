@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.common import lists, map_arrow, pieces, read_table, texts_of
+from tillstream.llm.common import Memo, lists, map_arrow, pieces, read_table, texts_of
 
 # First code point of each block of letters, in order, and its script.
 SCRIPTS = [(0x0041, "Latin"), (0x0370, "Greek"), (0x0400, "Cyrillic"), (0x0530, "Armenian"), (0x0590, "Hebrew"),
@@ -32,10 +32,16 @@ def script_of(letter: str) -> int:
     return SCRIPT_NAMES.index(SCRIPTS[max(0, bisect_right(SCRIPT_STARTS, ord(letter)) - 1)][1])
 
 
-def grams(word: str) -> list[int]:
-    """Buckets of the character trigrams of a lower-case word with its borders."""
-    marked = f"^{word}$"
-    return [zlib.crc32(marked[i:i + 3].encode("utf-8", "replace")) % BUCKETS for i in range(len(marked) - 2)]
+def trigram_bucket(trigram: str) -> int:
+    return zlib.crc32(trigram.encode("utf-8", "replace")) % BUCKETS
+
+
+def grams(words: list[str], bucket: Memo) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character trigrams of all words with their borders, and how many each word has."""
+    marked = [f"^{word.lower()}$" for word in words]
+    counts = np.array([len(m) - 2 for m in marked])
+    flat = [bucket[m[i:i + 3]] for m in marked for i in range(len(m) - 2)]
+    return np.array(flat, np.int64), counts
 
 
 class LanguageModel:
@@ -52,33 +58,35 @@ class LanguageModel:
         self.written = scripts >= 0.01 * np.maximum(1, scripts.sum(axis=0))
         self.prior = scripts.sum(axis=0)
 
-    def score(self, word: str) -> np.ndarray:
-        """How much less likely the word is in each language than in the likeliest one.
+    def scores(self, words: list[str], bucket: Memo) -> np.ndarray:
+        """How much less likely each word is in each language than in the likeliest one.
 
         Only languages written in the word's script are candidates; where there is none,
         the word says nothing.
         """
-        candidates = self.written[script_of(word[0])]
-        if not candidates.any():
-            return np.zeros(len(self.languages), np.float32)
-        found = np.where(candidates, self.log[grams(word.lower())].sum(axis=0), -1e4)
-        return found - found.max()
+        flat, counts = grams(words, bucket)
+        likely = np.add.reduceat(self.log[flat], np.cumsum(counts) - counts, axis=0)
+        candidates = self.written[[script_of(word[0]) for word in words]]
+        likely = np.where(candidates, likely, -1e4)
+        return np.where(candidates.any(axis=1, keepdims=True), likely - likely.max(axis=1, keepdims=True), 0)
 
 
 def learn(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text") -> LanguageModel:
     """Count trigrams over all given texts with a language; rows with a null in either column teach nothing."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket = Memo(trigram_bucket)
         found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS + len(SCRIPT_NAMES), np.int64))
         for batch in pieces(batches, 1):
             words: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words[lang].update(WORD.findall(text))
             for lang, counted in words.items():
-                counts = found[lang]
-                for word, n in counted.items():
-                    counts[BUCKETS + script_of(word[0])] += n
-                    for bucket in grams(word.lower()):
-                        counts[bucket] += n
+                if counted:
+                    times = np.fromiter(counted.values(), np.int64)
+                    flat, sizes = grams(list(counted), bucket)
+                    scripts = [BUCKETS + script_of(word[0]) for word in counted]
+                    np.add.at(found[lang], flat, np.repeat(times, sizes))
+                    np.add.at(found[lang], scripts, times)
         for lang, counts in found.items():
             at = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at.astype(np.int32)),
@@ -123,14 +131,14 @@ class _Scores(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.model, self.table = model, np.zeros((1 << 14, len(model.languages)), np.float32)
+        self.model, self.bucket = model, Memo(trigram_bucket)
+        self.table = np.zeros((0, len(model.languages)), np.float32)
 
-    def __missing__(self, word: str) -> int:
-        at = self[word] = len(self)
-        if at == len(self.table):
-            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[at] = self.model.score(word)
-        return at
+    def add(self, words: set[str]) -> None:
+        new = [word for word in words if word not in self]
+        if new:
+            self.update(zip(new, range(len(self), len(self) + len(new))))
+            self.table = np.concatenate([self.table, self.model.scores(new, self.bucket).astype(np.float32)])
 
 
 def _spans(text: str, labels: np.ndarray, languages: list[str]) -> list[tuple[int, int, str]]:
@@ -162,8 +170,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             texts = texts_of(batch.column(1))
             words = [WORD.findall(t) if languages else [] for t in texts]
             lengths = np.array([len(w) for w in words])
-            at = np.fromiter((index[w] for ws in words for w in ws), np.int64, lengths.sum())
-            letters = np.fromiter((len(w) for ws in words for w in ws), np.int64, lengths.sum())
+            flat = [w for ws in words for w in ws]
+            index.add(set(flat))
+            at = np.fromiter(map(index.__getitem__, flat), np.int64, len(flat))
+            letters = np.fromiter(map(len, flat), np.int64, len(flat))
             labels = best_path(index.table[at], lengths, model.switching_penalty)
             ends = np.cumsum(lengths)
             names, scores, spans = [], [], []
