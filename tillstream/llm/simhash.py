@@ -62,27 +62,28 @@ def _near_cells(counts: F.Column) -> F.Column:
 def close_pairs(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that join every two fingerprints differing in at most two bits, directly or through others.
 
-    ``prints`` has one row per distinct ``fingerprint`` and its representative ``rep``.
+    ``prints`` has one row per distinct ``fingerprint``.
 
     A fingerprint is embedded as its 16 counts of set bits per 4-bit segment.  The
     Manhattan distance of two such vectors never exceeds the number of differing bits, so
-    fingerprints within two bits share a grid cell within distance 1 of both.  Those that
-    meet another one in a cell are verified exactly: two fingerprints differ in at most
-    two bits if and only if some 64-bit value is within one bit of each.  At most 65
-    fingerprints share such a value and all of them are within two bits of each other,
-    so a group of any size yields links in proportion to its members, never all its pairs.
+    fingerprints within two bits share a grid cell within distance 1 of both.  Where just
+    two of them meet in a cell, their bits are compared.  Where more do, all of them are
+    verified at once: two fingerprints differ in at most two bits if and only if some
+    64-bit value is within one bit of each.  At most 65 fingerprints share such a value
+    and all of them are within two bits of each other, so a group of any size yields
+    links in proportion to its members, never all its pairs.
     """
-    counts = _segment_counts(F.col("fingerprint"))
-    cells = (prints.select("fingerprint", "rep", counts.alias("counts"))
-             .select("fingerprint", "rep", F.explode(_near_cells(F.col("counts"))).alias("cell")))
-    met = (cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-           .where("low < high").select("cell"))
-    candidates = cells.join(met, "cell", "left_semi").select("fingerprint", "rep").distinct()
+    cells = (prints.select("fingerprint", _segment_counts(F.col("fingerprint")).alias("counts"))
+             .select("fingerprint", F.explode(_near_cells(F.col("counts"))).alias("cell")))
+    met = cells.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"),
+                                    F.count("*").alias("n"))
+    couples = met.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).select("a", "b")
+    crowd = cells.join(met.where("n > 2").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
     flipped = F.array(F.col("fingerprint"), *(F.col("fingerprint").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)))
-    return (candidates.select("rep", F.explode(flipped).alias("between"))
-            .groupBy("between").agg(F.collect_set("rep").alias("members")).where(F.size("members") > 1)
-            .select(F.explode("members").alias("a"), F.array_min("members").alias("b"))
-            .where("a != b").distinct())
+    groups = (crowd.select("fingerprint", F.explode(flipped).alias("between"))
+              .groupBy("between").agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1)
+              .select(F.explode("members").alias("a"), F.array_min("members").alias("b")).where("a != b"))
+    return couples.union(groups).distinct()
 
 
 def _signed(value: int) -> int:
@@ -100,11 +101,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_column: str = "d
     columns are ignored, and an empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, shingle_words, id_column, text_column), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
-    named = distinct.where("rep IS NOT NULL")
-    labels = component_labels(close_pairs(named))
-    classes = (named.join(labels, named["rep"] == labels["node"], "left")
-               .select("fingerprint", F.coalesce("component", "rep").alias("component_id")))
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    labels = component_labels(close_pairs(distinct))
+    grouped = (distinct.join(labels, distinct["fingerprint"] == labels["node"], "left")
+               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    classes = grouped.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
