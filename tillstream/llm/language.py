@@ -76,7 +76,7 @@ def learn(labelled: DataFrame, lang_column: str = "lang", text_column: str = "te
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket = Memo(trigram_bucket)
         found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS + len(SCRIPT_NAMES), np.int64))
-        for batch in pieces(batches, 1):
+        for batch in pieces(batches, 1, 4 << 20):
             words: dict[str, Counter] = defaultdict(Counter)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words[lang].update(WORD.findall(text))
@@ -164,8 +164,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, index = model.languages, _Scores(model)
-        for batch in pieces(batches, 1):
-            if len(index) > 300_000:
+        for batch in pieces(batches, 1, 4 << 20):
+            if len(index) > 150_000:
                 index = _Scores(model)
             texts = texts_of(batch.column(1))
             words = [WORD.findall(t) if languages else [] for t in texts]
