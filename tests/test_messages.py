@@ -163,3 +163,28 @@ def test_published_messages_round_trip(spark, odd):
         assert _document_fields(m.value) == rows[m.key]
         if rows[m.key]["product_category"] is not None:
             assert decode_value(m.value.encode()) == (None, rows[m.key])
+
+
+def test_values_must_be_one_json_object(spark):
+    """Values made up for the test: more than one object, text after it, line ends in fields, a repeated key."""
+    from tillstream.operators import messages
+
+    good = ('{"transactionId":"00000000-0000-4000-8000-000000000001","productCategory":"books",'
+            '"transactionDate":"2025-03-09T02:30:00"}')
+    cases = {
+        good: None,
+        good + good: "malformed",
+        good + "," + good: "malformed",
+        good + " junk }": "malformed",
+        good.replace("0001\"", "0001\\n\""): "rejected",
+        good.replace(":00\"}", ":00\\n\"}"): "rejected",
+        good[:-1] + ',"productCategory":"toys"}': None,
+    }
+    rows = [("t", 0, i, None, bytearray(v, "utf-8")) for i, v in enumerate(cases)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary") \
+        .selectExpr("topic", "partition", "offset", "timestamp", "cast(null as binary) key", "value")
+    found = {r["offset"]: r for r in messages.classify(records).collect()}
+    for i, wanted in enumerate(cases.values()):
+        reason = found[i]["reason"]
+        assert reason == wanted or (wanted == "rejected" and reason), (i, reason)
+    assert found[6]["product_category"] == "toys"

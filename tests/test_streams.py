@@ -144,3 +144,29 @@ def test_late_arrivals_stream_equals_batch(spark, odd, sliced_dump):
     rows = jobs.late_arrivals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)))
     jobs.run(jobs.write_keyed(rows, table, f"{run}/checkpoint"))
     assert spark_bag(table.read()) == spark_bag(audits.late_arrivals(topic.decoded(spark, odd), "hour"))
+
+
+@pytest.mark.parametrize("writer", ["totals", "latest"])
+def test_restart_after_a_stop_before_the_commit(spark, odd, sliced_dump, writer):
+    """A batch whose table write is done but whose commit is missing is read again and changes nothing."""
+    import glob
+
+    folder, run = _stream_of(spark, sliced_dump, 1), scratch_path(spark, "stopped")
+    if writer == "totals":
+        table = SnapshotKeyedTable(spark, f"{run}/t", S.SALES_PER_CATEGORY_TABLE)
+        start = lambda at: jobs.write_totals(jobs.decode(dump_stream(spark, folder)), {"category": table}, f"{run}/{at}")
+    else:
+        table = SnapshotKeyedTable(spark, f"{run}/t", S.TRANSACTIONS_TABLE,
+                                   ("record_timestamp", "record_partition", "record_offset"))
+        start = lambda at: jobs.write_latest(jobs.decode(dump_stream(spark, folder)), table, f"{run}/{at}")
+    table.create_if_absent()
+    jobs.run(start("first"))
+    once = spark_bag(table.read())
+    root = run.replace("file:", "")
+    for commit in glob.glob(f"{root}/first/commits/*") + glob.glob(f"{root}/first/commits/.*crc"):
+        os.remove(commit)
+    jobs.run(start("first"))
+    assert spark_bag(table.read()) == once
+    if writer == "totals":  # a new checkpoint counts its batches from 0 again, and none of them is skipped
+        jobs.run(start("second"))
+        assert spark_bag(table.read()) != once

@@ -39,8 +39,11 @@ def utc_date(instant: Column | str) -> Column:
 
 def micros_since_epoch_ntz(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01T00:00:00 to a wall-clock timestamp, reading it as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts))
+    ts = _col(ts)
+    days = F.unix_date(ts.cast("date")).cast("long")
+    minutes = F.hour(ts) * 60 + F.minute(ts)
+    seconds = (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return days * F.lit(_MICROS_PER_DAY) + minutes.cast("long") * 60_000_000 + seconds
 
 
 def iso_local_text(ts: Column | str) -> Column:

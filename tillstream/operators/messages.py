@@ -49,9 +49,9 @@ JSON_OPTIONS = {
 }
 
 # ISO-8601 local date-time: T separator, seconds optional, 0 to 9 fraction digits, no zone.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 # A decimal number, as a JSON number's text or inside a JSON string.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
@@ -80,6 +80,13 @@ def _once(df: DataFrame, keep: list[str], fields: list[Column]) -> DataFrame:
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
+def _last_values(m: Column) -> Column:
+    """The map with one entry per key: where a JSON object repeats a key, its last value counts."""
+    keys = F.map_keys(m)
+    last = F.filter(F.map_entries(m), lambda e, i: F.array_position(F.reverse(keys), e["key"]) == F.size(keys) - i)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last)).otherwise(m)
+
+
 def classify(records: DataFrame) -> DataFrame:
     """Every topic record with its decoded fields and ``reason`` (null when valid).
 
@@ -95,14 +102,16 @@ def classify(records: DataFrame) -> DataFrame:
     parsed = _once(
         records.select("topic", "partition", "offset", "timestamp", F.col("key").cast("string").alias("key"),
                        text.alias("value")),
-        keep, [F.when(shaped, F.from_json(text, MESSAGE_SCHEMA, JSON_OPTIONS)).alias("m")])
+        keep, [F.when(shaped, F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA),
+                                          JSON_OPTIONS)).alias("objects")])
+    # Inside brackets, a second object or text after the first one shows as a syntax error
+    # or as another element.
+    parsed = _once(parsed, keep, [F.when(F.size("objects") == 1, _last_values(F.col("objects")[0])).alias("m")])
     m = F.col("m")
-    # Map keys are unique, so a key outside the twelve names shows as more keys than
-    # known names present.
-    known_present = sum(F.map_contains_key(m, k).cast("int") for k in S.JSON_KEYS)
+    known = F.array(*map(F.lit, S.JSON_KEYS))
     extracted = _once(parsed, keep, [
         m.isNull().alias("malformed"),
-        (F.size(m) > known_present).alias("unknown_key"),
+        (F.size(F.array_except(F.map_keys(m), known)) > 0).alias("unknown_key"),
         *[F.try_element_at(m, F.lit(k)).alias(f"raw_{k}") for k in S.JSON_KEYS],
     ])
 

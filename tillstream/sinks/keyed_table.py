@@ -42,18 +42,23 @@ class KeyedTable:
     table: TableDef
     version: tuple[str, ...]
 
-    def create_if_absent(self) -> bool:
-        """Create the table with its primary key unless it exists; True when created."""
+    def create_if_absent(self, initial: DataFrame | None = None) -> bool:
+        """Create the table with its primary key unless it exists; True when created.
+
+        ``initial`` rows are stored in the same commit, so a stop never leaves the new
+        table without them.
+        """
         raise NotImplementedError
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
         """Insert or overwrite ``rows``, which hold at most one row per key."""
         raise NotImplementedError
 
-    def applied(self, batch_id: int) -> bool:
-        """Whether the upsert of micro-batch ``batch_id`` is already committed.
+    def applied(self, batch_id: str) -> bool:
+        """Whether the upsert of the micro-batch named ``batch_id`` is already committed.
 
-        Batch ids are those of the one streaming query that writes the table.
+        The name holds the id of the streaming query, so that a query with a new
+        checkpoint, which numbers its batches from 0 again, never matches an older one.
         """
         raise NotImplementedError
 
@@ -98,12 +103,18 @@ class SnapshotKeyedTable(KeyedTable):
             return self.spark.createDataFrame([], self._stored_schema())
         return self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{snaps[-1][1]}")
 
-    def create_if_absent(self) -> bool:
+    def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         if self._snapshots():
             return False
-        self._commit(self.spark.createDataFrame([], self._stored_schema()), "create")
+        rows = self.spark.createDataFrame([], self._stored_schema()) if initial is None else self._typed(initial)
+        self._commit(rows, "create")
         return True
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the stored columns; those they lack are null."""
+        return rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
+                             else F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema().fields])
+
     def _commit(self, rows: DataFrame, tag: str) -> None:
         # Number past every snapshot folder, committed or not, so an interrupted
         # write is never reused or overwritten.
@@ -112,10 +123,10 @@ class SnapshotKeyedTable(KeyedTable):
         n = max(taken) + 1 if taken else 0
         rows.write.mode("errorifexists").parquet(f"{self.path}/v={n}-{tag}")
 
-    def applied(self, batch_id: int) -> bool:
+    def applied(self, batch_id: str) -> bool:
         return any(name.endswith(f"-b{batch_id}") for _, name in self._snapshots())
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, attempts: int = 3) -> None:
+    def upsert(self, rows: DataFrame, batch_id: str | None = None, attempts: int = 3) -> None:
         """Merge ``rows`` into a new snapshot.  A failed attempt leaves no committed
         snapshot and is retried; a batch id already committed is skipped, so a retry or
         a replay is never applied twice."""
@@ -130,10 +141,8 @@ class SnapshotKeyedTable(KeyedTable):
                     raise
                 time.sleep(0.5 * (attempt + 1))
 
-    def _merge(self, rows: DataFrame, batch_id: int | None) -> None:
-        stored = self._stored_schema()
-        incoming = rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
-                                 else F.lit(None).cast(f.dataType).alias(f.name) for f in stored.fields])
+    def _merge(self, rows: DataFrame, batch_id: str | None) -> None:
+        stored, incoming = self._stored_schema(), self._typed(rows)
         key = list(self.table.key)
         cur = self._current().alias("cur")
         new = incoming.alias("new")
@@ -177,13 +186,13 @@ class JdbcKeyedTable(KeyedTable):
     def _marker(self) -> str:
         return f"{self.table.name}_batches"
 
-    def applied(self, batch_id: int) -> bool:
+    def applied(self, batch_id: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         conn = jvm.java.sql.DriverManager.getConnection(self.options["url"], self._props())
         try:
             stmt = conn.createStatement()
-            stmt.execute(f"CREATE TABLE IF NOT EXISTS {self._marker} (batch_id BIGINT PRIMARY KEY)")
-            rs = stmt.executeQuery(f"SELECT 1 FROM {self._marker} WHERE batch_id = {int(batch_id)}")
+            stmt.execute(f"CREATE TABLE IF NOT EXISTS {self._marker} (batch_id VARCHAR(255) PRIMARY KEY)")
+            rs = stmt.executeQuery(f"SELECT 1 FROM {self._marker} WHERE batch_id = '{batch_id}'")
             return bool(rs.next())
         finally:
             conn.close()
@@ -229,16 +238,32 @@ class JdbcKeyedTable(KeyedTable):
         finally:
             conn.close()
 
-    def create_if_absent(self) -> bool:
+    def create_if_absent(self, initial: DataFrame | None = None) -> bool:
         if self.exists():
             return False
         ddl = self.table.ddl("postgresql")
         if self.version:
             extra = ", ".join(f"{v} {'TIMESTAMPTZ' if v == 'record_timestamp' else 'BIGINT'}" for v in self.version)
             ddl = ddl.replace(", PRIMARY KEY", f", {extra}, PRIMARY KEY")
-        self._execute(ddl)
+        if initial is None:
+            self._execute(ddl)
+        else:
+            # The table and its first rows commit in one transaction.
+            staging = self._stage(initial)
+            self._execute(f"{ddl.rstrip().rstrip(';')};\n{self.merge_sql(staging)}")
+            self._execute(f"DROP TABLE IF EXISTS {staging}")
         return True
 
+    def _stage(self, rows: DataFrame) -> str:
+        """Write rows to a new staging table; version columns they lack are null."""
+        staging = f"{self.table.name}_staging_{uuid.uuid4().hex[:8]}"
+        kinds = {v: "timestamp" if v == "record_timestamp" else "long" for v in self.version}
+        columns = [F.col(c) if c in rows.columns else F.lit(None).cast(kinds[c]).alias(c)
+                   for c in (*self.table.columns, *self.version)]
+        (rows.select(*columns).write.format("jdbc").options(**self.options)
+         .option("dbtable", staging).option("batchsize", str(self.batch_size)).mode("overwrite").save())
+        return staging
+
     def merge_sql(self, staging: str) -> str:
         cols = list(self.table.columns) + list(self.version)
         key = ", ".join(self.table.key)
@@ -252,17 +277,14 @@ class JdbcKeyedTable(KeyedTable):
             sql += f" WHERE {self.table.name}.{self.version[0]} IS NULL OR ({new}) > ({cur})"
         return sql
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        staging = f"{self.table.name}_staging_{batch_id if batch_id is not None else uuid.uuid4().hex[:8]}"
-        cols = list(self.table.columns) + list(self.version)
+    def upsert(self, rows: DataFrame, batch_id: str | None = None) -> None:
         if batch_id is not None and self.applied(batch_id):
             return
-        (rows.select(*cols).write.format("jdbc").options(**self.options)
-         .option("dbtable", staging).option("batchsize", str(self.batch_size)).mode("overwrite").save())
+        staging = self._stage(rows)
         merge = self.merge_sql(staging)
         if batch_id is not None:
             # The merge and the batch marker commit in one transaction.
-            merge += f";\nINSERT INTO {self._marker} (batch_id) VALUES ({int(batch_id)}) ON CONFLICT DO NOTHING"
+            merge += f";\nINSERT INTO {self._marker} (batch_id) VALUES ('{batch_id}') ON CONFLICT DO NOTHING"
         self._execute(merge)
         self._execute(f"DROP TABLE IF EXISTS {staging}")
 

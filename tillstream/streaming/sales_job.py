@@ -52,15 +52,14 @@ class SalesJobSinks:
 
 def create_tables(sinks: SalesJobSinks, initial: DataFrame | None = None) -> None:
     """Create the four tables when absent; ``initial`` rows seed a new transactions table."""
-    created = sinks.transactions.create_if_absent()
-    if initial is not None and created:
-        sinks.transactions.upsert(initial)
+    sinks.transactions.create_if_absent(initial)
     for table in sinks.totals.values():
         table.create_if_absent()
 
 
 def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks, dedupe: bool = True) -> None:
     """One micro-batch of the detail query."""
+    name = jobs.batch_name(batch, batch_id)
     if dedupe:
         batch = messages.distinct_records(batch)
     classified = messages.classify(batch).persist()
@@ -71,8 +70,8 @@ def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks, dedupe:
     rejected = messages.quarantined(classified).unionByName(
         valid.filter(over).select("partition", "offset", F.lit("oversize").alias("reason"),
                                   F.to_json(F.struct(*S.COLUMNS)).alias("value")))
-    quarantine.write_quarantine(rejected, sinks.quarantine_folder, batch_id)
-    sinks.transactions.upsert(jobs.latest_rows(jobs.versioned_rows(valid.filter(~over))), batch_id)
+    quarantine.write_quarantine(rejected, sinks.quarantine_folder, name)
+    sinks.transactions.upsert(jobs.latest_rows(jobs.versioned_rows(valid.filter(~over))), name)
     latest = latest_in_arrival_order(valid)
     docs = latest.select(F.col("transaction_id").alias("id"), messages.document(latest).alias("document"),
                          search_index.document_version().alias("version"))
