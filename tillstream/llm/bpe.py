@@ -126,7 +126,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id"
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary.tokens.__getitem__
-        for batch in batches:
+        for batch in pieces(batches, 1, 1 << 20):
             ids = batch.column(1).fill_null([])
             values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             texts = [b"".join(map(token, values[a:b].tolist())).decode("utf-8", "replace")

@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import scratch_path, ship_package
 
-PIECE_BYTES = 16 << 20
+PIECE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,12 +26,14 @@ def map_arrow(rows: DataFrame, func: Callable, schema: str) -> DataFrame:
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that the texts of ``column`` in one piece take about ``limit`` bytes, or are one text."""
+    """The batches cut so that a piece holds about ``limit`` bytes of texts, or items of lists, in ``column``, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = batch.column(column).cast(pa.large_binary())
-        ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
+        values = batch.column(column)
+        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(measure(values), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + limit, "right")) - 1)
