@@ -75,16 +75,17 @@ def close_pairs(prints: DataFrame) -> DataFrame:
     links in proportion to its members, never all its pairs.
 
     Fingerprints are spread over all shuffle partitions before each step that multiplies
-    them, since their own small size would put them into a few tasks.
+    them, since their own small size would put them into a few tasks.  Naming the fingerprint as
+    the key would not do: Spark leaves out a shuffle by a key that rows are grouped by already.
     """
     tasks = default_parallelism(prints.sparkSession)
-    cells = (prints.repartition(tasks, "fingerprint").select("fingerprint", _segment_counts(F.col("fingerprint")).alias("counts"))
+    cells = (prints.repartition(tasks).select("fingerprint", _segment_counts(F.col("fingerprint")).alias("counts"))
              .select("fingerprint", F.explode(_near_cells(F.col("counts"))).alias("cell")))
     met = cells.groupBy("cell").agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"),
                                     F.count("*").alias("n"))
     couples = met.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).select("a", "b")
     crowd = cells.join(met.where("n > 2").select("cell"), "cell", "left_semi").select("fingerprint").distinct()
-    crowd = crowd.repartition(tasks, "fingerprint")
+    crowd = crowd.repartition(tasks)
     flipped = F.array(F.col("fingerprint"), *(F.col("fingerprint").bitwiseXOR(F.lit(_signed(1 << i))) for i in range(64)))
     groups = (crowd.select("fingerprint", F.explode(flipped).alias("between"))
               .groupBy("between").agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1)
