@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillstream import schema as S
 from tillstream.functions import cents, micros_since_epoch_ntz, utc_date, utc_hour
-from tillstream.operators.latest import latest_in_arrival_order
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -62,16 +61,24 @@ def resent_transactions(decoded: DataFrame) -> DataFrame:
 
 
 def double_count_audit(decoded: DataFrame) -> DataFrame:
-    """Per category, cents over every valid record against cents over each id's latest record."""
-    counted = decoded.groupBy(F.col("product_category").alias("category")).agg(
-        F.sum(cents("total_sales")).alias("counted_cents"))
-    latest = latest_in_arrival_order(decoded).groupBy(F.col("product_category").alias("category")).agg(
-        F.sum(cents("total_sales")).alias("latest_cents"))
+    """Per category, cents over every valid record against cents over each id's latest record.
+
+    Records are summed per id and category first, with the last of them; the latest record
+    of an id is then the last one of all its categories.
+    """
+    per = (
+        decoded.select("transaction_id", F.col("product_category").alias("category"), *ARRIVAL_ORDER,
+                       cents("total_sales").alias("cents"))
+        .groupBy("transaction_id", "category")
+        .agg(F.sum("cents").alias("counted"), F.max(F.struct(*ARRIVAL_ORDER, "cents")).alias("last"))
+    )
+    latest = F.col("last") == F.max("last").over(Window.partitionBy("transaction_id"))
     zero = F.lit(0).cast("bigint")
     return (
-        counted.join(latest, "category", "full_outer")
-        .select("category", F.coalesce("counted_cents", zero).alias("counted_cents"),
-                F.coalesce("latest_cents", zero).alias("latest_cents"))
+        per.withColumn("latest", F.when(latest, F.col("last.cents")))
+        .groupBy("category")
+        .agg(F.coalesce(F.sum("counted"), zero).alias("counted_cents"),
+             F.coalesce(F.sum("latest"), zero).alias("latest_cents"))
         .withColumn("excess_cents", F.col("counted_cents") - F.col("latest_cents"))
     )
 
