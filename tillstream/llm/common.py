@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import scratch_path, ship_package
 
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
