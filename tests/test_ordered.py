@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -71,3 +72,15 @@ def test_composite_keys_and_single_rows(spark):
     got = sorted(tuple(r) for r in ordered.final_total(df, ["y", "m"], ["i"], "x", ordered.STEPWISE, "t",
                                                        num_partitions=3).collect())
     assert got == [(2023, 12, 9.999), (2024, 1, 1.3), (2024, 2, 0.30000000000000004)]
+
+
+@pytest.mark.parametrize("parts", [4, 32])
+def test_half_cents_need_few_passes_on_any_number_of_partitions(spark, monkeypatch, parts):
+    rnd = random.Random(11)
+    rows = [("hot", i, rnd.randint(-2000, 30000) / 100 + (0.005 if rnd.random() < 0.3 else 0)) for i in range(20_000)]
+    passes, check = [], ordered._check
+    monkeypatch.setattr(ordered, "_check", lambda *a: passes.append(1) or check(*a))
+    df = spark.createDataFrame(rows, "k string, i long, x double")
+    got = ordered.final_total(df, ["k"], ["i"], "x", ordered.STEPWISE, "t", num_partitions=parts).collect()
+    assert [r.t for r in got] == [stepwise([x for _, _, x in rows])[-1]]
+    assert 1 <= len(passes) <= 2

@@ -18,9 +18,10 @@ Two folds are supported:
               first row unrounded.  This is not associative for sub-cent amounts,
               so carries are first estimated from cent sums.  An estimate is exact
               when no amount of the partition lies within rounding error of a .5
-              tie; other partitions are checked by folding them from their
-              proposed start, and any mismatch is corrected and checked again
-              until every carry is exact.
+              tie.  Other partitions are folded from a whole window of starts
+              around the estimate at once, and the exact carries are then chained
+              through the windows.  A start outside its window moves the later
+              windows and costs one more pass, whatever the number of partitions.
 
 The ranged rows are checkpointed to the cluster's checkpoint folder, so every pass
 reads the same partitions and a lost executor does not change the split.
@@ -30,6 +31,7 @@ from __future__ import annotations
 
 import json
 import math
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -269,8 +271,58 @@ def _summarize(keys: Sequence[str], amount: str, mode: str):
     return run
 
 
-def _check(keys: Sequence[str], amount: str, mode: str, starts: dict[int, list]):
-    """End state of the first segment of each continuing partition, folded from its start."""
+# Relative rounding error allowed per step when deciding that a partition's estimate
+# is exact: a few units in the last place of the running total in cents.
+_STEP_ERROR = 8 * 2.0 ** -53
+# Cents on each side of an estimated start from which a partition is folded too.
+_WINDOW = 4096
+
+
+def _window(start: _State) -> np.ndarray:
+    """Totals that a partition may start from, around an estimate, in order; the total after
+    a key's first row is known exactly and need not be whole cents."""
+    if start.count == 1:
+        return np.array([start.total])
+    return (np.floor(100.0 * start.total + 0.5) + np.arange(-_WINDOW, _WINDOW + 1)) / 100.0
+
+
+class _WindowFold:
+    """Folds amounts stepwise from many starts at once.
+
+    A step never changes the order of two totals, and totals that meet stay equal, so
+    each distinct total is kept once with the first start that leads to it.  Only
+    amounts within rounding error of a .5 tie can move two totals differently; all
+    others add the same cents to each.
+    """
+
+    def __init__(self, starts: np.ndarray):
+        self.starts = starts
+        self.begins = np.arange(len(starts))
+        self.cents: np.ndarray | None = None
+
+    def _step(self, totals: np.ndarray, x: float) -> None:
+        cents = np.floor(100.0 * (totals + x) + 0.5)
+        if len(cents) > 1:
+            new = np.concatenate([[True], cents[1:] != cents[:-1]])
+            cents, self.begins = cents[new], self.begins[new]
+        self.cents = cents
+
+    def add(self, x: np.ndarray) -> None:
+        if self.cents is None:
+            self._step(self.starts, x[0])
+            x = x[1:]
+        scaled = 100.0 * x
+        sums = np.concatenate([[0.0], np.cumsum(np.floor(scaled + 0.5))])
+        reach = np.abs(self.cents).max() + np.abs(scaled).sum() + len(x) + 2.0
+        done = 0
+        for i in np.flatnonzero(np.abs(scaled - np.floor(scaled) - 0.5) <= _STEP_ERROR * reach).tolist():
+            self._step((self.cents + (sums[i] - sums[done])) / 100.0, x[i])
+            done = i + 1
+        self.cents = self.cents + (sums[-1] - sums[done])
+
+
+def _check(keys: Sequence[str], amount: str, starts: dict[int, _State]):
+    """End cents of each given single-key partition, for every start in its window."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = _partition_id()
@@ -278,22 +330,31 @@ def _check(keys: Sequence[str], amount: str, mode: str, starts: dict[int, list])
             for _ in batches:
                 pass
             return
-        st = _State.of(starts[pid])
-        seen = 0
-        for pdf, a, b, kt, cont in _runs(batches, keys):
-            if not cont:
-                seen += 1
-            if seen > 1:
-                continue
-            _, st = _advance(mode, pdf[amount].to_numpy(dtype=np.float64)[a:b], st)
-        yield pd.DataFrame({"pid": [pid], "end_state": [json.dumps(st.as_list())]})
+        fold = _WindowFold(_window(starts[pid]))
+        for pdf in batches:
+            if len(pdf):
+                fold.add(pdf[amount].to_numpy(dtype=np.float64))
+        yield pd.DataFrame({"pid": [pid], "begins": [fold.begins.tolist()], "ends": [fold.cents.tolist()]})
 
     return run
 
 
-# Relative rounding error allowed per step when deciding that a partition's estimate
-# is exact: a few units in the last place of the running total in cents.
-_STEP_ERROR = 8 * 2.0 ** -53
+@dataclass
+class _Ends:
+    """What a check found for one partition: its end cents by the start's place in the window."""
+
+    around: _State
+    begins: list[int]
+    ends: list[float]
+
+    def of(self, start: _State) -> tuple[float, bool]:
+        """End cents from ``start``, and whether they are exact or carried over from the nearest start."""
+        starts = _window(self.around)
+        at = min(int(np.searchsorted(starts, start.total)), len(starts) - 1)
+        end = self.ends[bisect_right(self.begins, at) - 1]
+        if starts[at] == start.total:
+            return end, True
+        return end + math.floor(100.0 * (start.total - float(starts[at])) + 0.5), False
 
 
 def _estimate_is_exact(start: _State, row) -> bool:
@@ -314,13 +375,13 @@ def _apply_estimate(mode: str, start: _State, row) -> _State:
     return _State(start.count + n, c / 100.0)
 
 
-def _plan_starts(mode: str, summary: list, checked: dict[int, tuple]):
+def _plan_starts(mode: str, summary: list, checked: dict[int, _Ends]):
     """Carry states into continuing partitions, walking partitions in order.
 
-    ``checked`` maps a single-key partition to (start, exact end state) from a check
-    pass; other ends come from the partition's own fold or a cent-sum estimate.
+    ``checked`` has the ends of single-key partitions from check passes; other ends come
+    from the partition's own fold or a cent-sum estimate.
     Returns the starts, the partitions whose last key continues into the next
-    partition, and the single-key partitions whose estimate is known to be exact.
+    partition, and the single-key partitions whose end is exact for their start.
     """
     starts: dict[int, _State] = {}
     continues: set[int] = set()
@@ -335,11 +396,13 @@ def _plan_starts(mode: str, summary: list, checked: dict[int, tuple]):
             start = prev_state
             starts[pid] = start
             if int(row["segments"]) == 1:
-                if pid in checked and checked[pid][0] == start:
-                    end = checked[pid][1]
-                else:
-                    end = _apply_estimate(mode, start, row)
-                    if mode == CENTS or _estimate_is_exact(start, row):
+                end = _apply_estimate(mode, start, row)
+                if mode == CENTS or _estimate_is_exact(start, row):
+                    exact.add(pid)
+                elif pid in checked:
+                    cents, known = checked[pid].of(start)
+                    end = _State(end.count, cents / 100.0)
+                    if known:
                         exact.add(pid)
             else:
                 end = _State.of(json.loads(row["last_state"]))
@@ -356,16 +419,17 @@ def _exact_starts(ranged: DataFrame, keys, amount, mode) -> tuple[dict[int, list
         starts, continues, _ = _plan_starts(mode, summary, {})
         return {p: s.as_list() for p, s in starts.items()}, continues
     single = {int(r["pid"]) for r in summary if int(r["segments"]) == 1}
-    checked: dict[int, tuple[_State, _State]] = {}
+    checked: dict[int, _Ends] = {}
     for _ in range(len(summary) + 1):
         starts, continues, exact = _plan_starts(mode, summary, checked)
-        todo = {p: s.as_list() for p, s in starts.items()
-                if p in single and p not in exact and not (p in checked and checked[p][0] == s)}
-        if not todo:
+        unsure = [p for p in starts if p in single and p not in exact]
+        if not unsure:
             return {p: s.as_list() for p, s in starts.items()}, continues
-        ends = ranged.mapInPandas(_check(keys, amount, mode, todo), "pid int, end_state string").collect()
-        for r in ends:
-            checked[int(r["pid"])] = (_State.of(todo[int(r["pid"])]), _State.of(json.loads(r["end_state"])))
+        # Later starts depend on the first unsure one, so their windows move along.
+        todo = {p: s for p, s in starts.items() if p in single and p >= unsure[0]}
+        ends = ranged.mapInPandas(_check(keys, amount, todo), "pid int, begins array<int>, ends array<double>")
+        for r in ends.collect():
+            checked[r["pid"]] = _Ends(todo[r["pid"]], r["begins"], r["ends"])
     raise RuntimeError("ordered fold did not settle")  # each round fixes at least one partition
 
 
