@@ -1,8 +1,6 @@
 """Keyed-table upserts, the search index writer and the relational statements."""
 
 import json
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
@@ -58,22 +56,30 @@ def test_versions_keep_the_latest_arrival(spark):
     assert table.read().collect()[0].product_quantity == 9
 
 
+def _documents(spark, rows):
+    kind = "id string, document string, arrival struct<micros: long, partition: long, offset: long>"
+    return spark.createDataFrame(rows, kind)
+
+
 def test_bulk_requests_and_read_back(spark):
-    folder = tempfile.mkdtemp(prefix="tillstream-index-")
-    docs = spark.createDataFrame(
-        [(f"id-{i % 30}", json.dumps({"n": i}), i) for i in range(75)], "id string, document string, version long"
-    ).repartition(3)
-    search_index.index_documents(docs, search_index.FileTransport(folder, file_per_request=True), bulk_size=20)
-    bodies = [open(os.path.join(folder, f)).read() for f in os.listdir(folder)]
+    folder = scratch_path(spark, "index")
+    docs = _documents(spark, [(f"id-{i % 30}", json.dumps({"n": i, "text": "a\nb"}), (i, 0, i)) for i in range(75)])
+    search_index.index_documents(docs.repartition(3), search_index.FileTransport(folder), bulk_size=20)
+    bodies = [json.loads(r.value)["body"] for r in spark.read.text(folder).collect()]
     assert all(len(b.strip().split("\n")) <= 40 for b in bodies)
     assert sum(len(b.strip().split("\n")) for b in bodies) == 150
-    by_task = tempfile.mkdtemp(prefix="tillstream-index-")
-    search_index.index_documents(docs, search_index.FileTransport(by_task), bulk_size=20)
-    assert len(os.listdir(by_task)) <= 3
     got = {r.id: json.loads(r.document)["n"] for r in search_index.read_file_index(spark, folder).collect()}
     assert got == {f"id-{k}": max(i for i in range(75) if i % 30 == k) for k in range(30)}
 
 
+def test_index_keeps_the_later_offset_of_equal_times(spark):
+    folder = scratch_path(spark, "index")
+    transport = search_index.FileTransport(folder)
+    for partition, offset in [(1, 8), (1, 9), (1, 7), (0, 50)]:
+        search_index.index_documents(_documents(spark, [("a", json.dumps([partition, offset]), (5, partition, offset))]), transport)
+    assert [r.document for r in search_index.read_file_index(spark, folder).collect()] == ["[1, 9]"]
+
+
 def test_bulk_body_replaces_by_id_with_external_version():
     body = search_index.bulk_body("transactions", [("a", '{"x":1}', 7)])
     action, doc = body.strip().split("\n")

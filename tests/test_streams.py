@@ -117,7 +117,7 @@ def test_sales_job_outputs_agree(spark, odd):
     jobs.run(totals)
     assert spark_bag(sinks.transactions.read()) == spark_bag(tables.upsert_transactions(spark, odd))
     assert spark_bag(sinks.totals["month"].read()) == spark_bag(delivery.upsert_sales_per_month(spark, odd))
-    assert spark_bag(read_file_index(spark, run.replace("file:", "") + "/index")) == \
+    assert spark_bag(read_file_index(spark, f"{run}/index")) == \
         spark_bag(delivery.index_documents(spark, odd))
 
 

@@ -18,7 +18,7 @@ from tillstream.operators import messages, ordered, totals
 from tillstream.operators.audits import ARRIVAL_ORDER
 from tillstream.operators.latest import latest_in_arrival_order
 from tillstream.plans import topic
-from tillstream.session import local_fs_path, scratch_path, ship_package
+from tillstream.session import scratch_path, ship_package
 from tillstream.sinks import search_index
 from tillstream.sinks.keyed_table import SnapshotKeyedTable
 from tillstream.schema import TableDef
@@ -66,14 +66,14 @@ def index_decoded(decoded: DataFrame, transport, index: str = "transactions") ->
 
 
 def index_rows(decoded: DataFrame) -> DataFrame:
-    """(id, document, version) of the latest record of every id, in one pass."""
+    """(id, document, arrival) of the latest record of every id, in one pass."""
     latest = latest_in_arrival_order(decoded)
     return latest.select(F.col("transaction_id").alias("id"), messages.document(latest).alias("document"),
-                         search_index.document_version().alias("version"))
+                         search_index.arrival().alias("arrival"))
 
 
 def index_documents(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Index one document per transaction id and read the index back."""
     folder = folder or scratch_path(spark, "search-index")
-    index_decoded(topic.decoded(spark, root), search_index.FileTransport(local_fs_path(folder)))
+    index_decoded(topic.decoded(spark, root), search_index.FileTransport(folder))
     return search_index.read_file_index(spark, folder)

@@ -1,34 +1,31 @@
 """The search index: one JSON document per transaction id, written in bulk requests.
 
-Documents are sent from the executors, ``bulk_size`` per request, through a
-transport; every pending request is flushed before a partition's task ends, so no
-document stays buffered after a batch.  Each action indexes the document under its
-id, replacing an older one.  An external version taken from the record's arrival
-position (broker time in microseconds, then partition) makes the index keep the
-latest record whatever order batches arrive in, and makes a replayed batch a no-op.
+Documents are sent from the executors, ``bulk_size`` per request; every pending request
+is sent before a partition's task ends, so no document stays buffered after a batch.
+Each action indexes the document under its id, replacing an older one.  The record's
+broker time in microseconds is the external version, so the index keeps the latest record
+whatever order batches arrive in, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.request
-import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Documents per bulk request.
 BULK_SIZE = 20
-# Room for partition numbers below each microsecond of the external version.
-_PARTITION_SLOTS = 4096
 
 
-def document_version(timestamp_col: str = "timestamp", partition_col: str = "partition"):
-    """A monotone long from a record's arrival position, for external versioning."""
-    return F.unix_micros(F.col(timestamp_col)) * F.lit(_PARTITION_SLOTS) + F.col(partition_col).cast("long")
+def arrival() -> Column:
+    """Where a record stands in arrival order; the first field is its document's version."""
+    return F.struct(F.unix_micros("timestamp").alias("micros"), F.col("partition").cast("long").alias("partition"),
+                    F.col("offset").cast("long").alias("offset"))
 
 
 def bulk_body(index: str, docs: Iterable[tuple[str, str, int | None]]) -> str:
@@ -44,7 +41,11 @@ def bulk_body(index: str, docs: Iterable[tuple[str, str, int | None]]) -> str:
 
 
 class HttpTransport:
-    """POSTs bulk bodies to ``<url>/_bulk``, retrying failed requests."""
+    """POSTs bulk bodies to ``<url>/_bulk``, retrying failed requests.
+
+    The server compares broker times only: of two records of one id with the same
+    microsecond, it keeps the one sent last.  Within a partition that is the later offset.
+    """
 
     def __init__(self, url: str, retries: int = 5, timeout: float = 30.0):
         self.url = url.rstrip("/")
@@ -68,69 +69,59 @@ class HttpTransport:
                     raise
                 time.sleep(min(2 ** attempt * 0.2, 5.0))
 
+    def index(self, docs: DataFrame, index: str, bulk_size: int) -> None:
+        def send(rows) -> None:
+            for group in _groups(((r["id"], r["document"], r["arrival"]["micros"]) for r in rows), bulk_size):
+                self.send(bulk_body(index, group))
+
+        docs.foreachPartition(send)
+
 
 class FileTransport:
-    """Writes bulk bodies to files under ``folder``, one file per task holding its
-    requests in order; a stand-in for the index server that keeps the exact requests,
-    for offline runs and tests.  The folder must be reachable by every executor."""
+    """Appends the bulk requests to text files in ``folder``, for runs without a server.
 
-    def __init__(self, folder: str, file_per_request: bool = False):
+    Spark writes the files, so the folder may be on any store that the cluster reaches.
+    Each line is one request: a JSON object with its ``body`` and the place in arrival
+    order of each of its documents.
+    """
+
+    def __init__(self, folder: str):
         self.folder = folder
-        self.file_per_request = file_per_request
-        self._file = None
-        self._name = None
 
-    def send(self, body: str) -> None:
-        if self.file_per_request:
-            self.flush()
-        if self._file is None:
-            os.makedirs(self.folder, exist_ok=True)
-            self._name = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
-            self._file = open(self._name + ".tmp", "w", encoding="utf-8")
-        self._file.write(body)
-
-    def flush(self) -> None:
-        """Commit the task's file; requests become visible only once all were written."""
-        if self._file is not None:
-            self._file.close()
-            os.replace(self._name + ".tmp", self._name)
-            self._file = None
-
-
-def index_documents(docs: DataFrame, transport, index: str = "transactions", bulk_size: int = BULK_SIZE,
-                    version_col: str | None = "version") -> None:
-    """Send (id, document[, version]) rows to the index in bulk requests from the executors."""
-    cols = ["id", "document"] + ([version_col] if version_col else [])
-
-    def send_partition(rows):
-        pending = []
-        for r in rows:
-            pending.append((r["id"], r["document"], r[version_col] if version_col else None))
-            if len(pending) >= bulk_size:
-                transport.send(bulk_body(index, pending))
-                pending = []
-        if pending:
-            transport.send(bulk_body(index, pending))
-        flush = getattr(transport, "flush", None)
-        if flush is not None:
-            flush()
-
-    docs.select(*cols).foreachPartition(send_partition)
+    def index(self, docs: DataFrame, index: str, bulk_size: int) -> None:
+        def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = (row for batch in batches for row in zip(batch["id"], batch["document"], batch["micros"].tolist(),
+                                                            batch["partition"].tolist(), batch["offset"].tolist()))
+            for group in _groups(rows, bulk_size):
+                arrivals = [dict(zip(("micros", "partition", "offset"), row[2:])) for row in group]
+                body = bulk_body(index, [row[:3] for row in group])
+                yield pd.DataFrame({"value": [json.dumps({"body": body, "arrivals": arrivals})]})
 
+        docs.select("id", "document", "arrival.*").mapInPandas(lines, "value string").write.mode("append").text(self.folder)
 
-def read_file_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index a :class:`FileTransport` folder describes: per id, the document of the
-    action with the highest version, as the index server would keep it.
 
-    Each file is split into numbered lines once; every action line is joined with the
-    line after it, its document.
-    """
-    bodies = spark.read.text(f"{folder.rstrip('/')}/*.ndjson", wholetext=True)
-    lines = bodies.select(F.input_file_name().alias("f"),
-                          F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
-    action = F.from_json(F.col("line"), "index struct<_id string, version long>")
-    acts = lines.select("f", "pos", action.alias("a")).filter(F.col("a.index._id").isNotNull()).select(
-        "f", (F.col("pos") + 1).alias("pos"), F.col("a.index._id").alias("id"),
-        F.coalesce(F.col("a.index.version"), F.lit(-1)).alias("version"))
-    docs = acts.join(lines.withColumnRenamed("line", "document"), ["f", "pos"])
-    return docs.groupBy("id").agg(F.max_by("document", F.struct("version", "f", "pos")).alias("document"))
+def _groups(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    group = []
+    for row in rows:
+        group.append(row)
+        if len(group) == size:
+            yield group
+            group = []
+    if group:
+        yield group
+
+
+def index_documents(docs: DataFrame, transport, index: str = "transactions", bulk_size: int = BULK_SIZE) -> None:
+    """Send rows of ``id``, ``document`` and ``arrival`` (see :func:`arrival`) to the index in bulk requests."""
+    transport.index(docs.select("id", "document", "arrival"), index, bulk_size)
+
+
+def read_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The index that the requests of a :class:`FileTransport` folder describe: per id, the
+    document of the record that arrived last, by broker time, partition and offset."""
+    request = F.from_json("value", "body string, arrivals array<struct<micros: long, partition: long, offset: long>>")
+    sent = (spark.read.text(folder).select(request.alias("r"))
+            .select(F.split("r.body", "\n").alias("lines"), F.posexplode("r.arrivals").alias("at", "arrival")))
+    action, document = F.get("lines", 2 * F.col("at")), F.get("lines", 2 * F.col("at") + 1)
+    return (sent.select(F.get_json_object(action, "$.index._id").alias("id"), document.alias("document"), "arrival")
+            .groupBy("id").agg(F.max_by("document", "arrival").alias("document")))

@@ -74,7 +74,7 @@ def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks, dedupe:
     sinks.transactions.upsert(jobs.latest_rows(jobs.versioned_rows(valid.filter(~over))), name)
     latest = latest_in_arrival_order(valid)
     docs = latest.select(F.col("transaction_id").alias("id"), messages.document(latest).alias("document"),
-                         search_index.document_version().alias("version"))
+                         search_index.arrival().alias("arrival"))
     search_index.index_documents(docs, sinks.index_transport, sinks.index_name)
     classified.unpersist()
 
