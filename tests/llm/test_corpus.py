@@ -5,7 +5,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tillstream.llm import bpe, decontaminate, disclosure, embeddings, reshard, simhash, wrapper
+from tillstream.llm import bpe, decontaminate, disclosure, embeddings, paragraphs, reshard, simhash, wrapper
 from tillstream.llm.common import tokenizer_path
 
 
@@ -54,3 +54,28 @@ def test_flow_moves_only_what_is_too_much():
 def test_article_text():
     page = "<nav>x</nav><article><h1>T &amp; t</h1><p>a <b>b<p>c<br>d<div class='comments'>no</div></article><footer>f"
     assert wrapper.main_text(wrapper.parse(page), set()) == "T & t\na b\nc d"
+
+
+def test_no_link_between_paragraphs_that_share_a_band_is_lost(spark):
+    some, words = random.Random(5), [f"w{i}" for i in range(60)]
+    lines = []
+    for i in range(150):
+        line = list(words)
+        for at in some.sample(range(60), some.randint(1, 5)):
+            line[at] = f"x{some.randint(0, 2)}"
+        lines.append(" ".join(line))
+    rows = {r.doc_id: r for r in paragraphs.paragraphs(
+        spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), 25).collect()}
+    root = list(range(len(lines)))
+    for a in rows:
+        for b in range(a):
+            one, other = set(rows[a].shingles), set(rows[b].shingles)
+            meet = any(x == y for x, y in zip(rows[a].bands, rows[b].bands))
+            if meet and len(one & other) >= 0.8 * len(one | other):
+                root = [root[b] if r == root[a] else r for r in root]
+    found = paragraphs.repeated(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    classes = {}
+    for r in found:
+        classes.setdefault(r.class_id, set()).add(r.doc_id)
+    expected = {frozenset(i for i, r in enumerate(root) if r == x) for x in root}
+    assert {frozenset(c) for c in classes.values()} == {c for c in expected if len(c) > 1}
