@@ -56,6 +56,13 @@ def test_article_text():
     assert wrapper.main_text(wrapper.parse(page), set()) == "T & t\na b\nc d"
 
 
+def test_text_after_a_malformed_declaration_is_kept():
+    # Made-up broken pages.
+    for broken in ("<![ endif]>", "<![foo[", "<![if x>", "<![endif]-->"):
+        page = f"<article><p>before</p>{broken}<i>></i><p>after</p></article>"
+        assert wrapper.main_text(wrapper.parse(page), set()).split("\n")[-1] == "after"
+
+
 def test_no_link_between_paragraphs_that_share_a_band_is_lost(spark):
     some, words = random.Random(5), [f"w{i}" for i in range(60)]
     lines = []

@@ -87,15 +87,18 @@ class _Tree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip ``<![`` up to its ``>`` as browsers do, unless it starts a CDATA section."""
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
+
 
 def parse(html: str) -> Node:
     """The tree of a page, however broken; elements nested deeper than 200 levels become siblings."""
     tree = _Tree()
-    try:
-        tree.feed(html)
-        tree.close()
-    except AssertionError:  # the parser's answer to a malformed declaration; what came before it is kept
-        pass
+    tree.feed(html)
+    tree.close()
     return tree.root
 
 
