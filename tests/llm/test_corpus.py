@@ -63,6 +63,15 @@ def test_text_after_a_malformed_declaration_is_kept():
         assert wrapper.main_text(wrapper.parse(page), set()).split("\n")[-1] == "after"
 
 
+def test_names_never_drop_an_article():
+    for start in ("<body class='has-sidebar'><article>", "<body class='sidebar'><main>", "<article class='post no-comments'>",
+                  "<div id='banner'><div class='menu'><article class='notice'>", "<main><div class='related'><article>"):
+        page = start + "<p>kept<div class='wide comments'>no</div>"
+        assert wrapper.main_text(wrapper.parse(page), set()) == "kept"
+    page = "<article><p>kept<div class='comments'><article>no</article></div>"
+    assert wrapper.main_text(wrapper.parse(page), set()) == "kept"
+
+
 def test_no_link_between_paragraphs_that_share_a_band_is_lost(spark):
     some, words = random.Random(5), [f"w{i}" for i in range(60)]
     lines = []

@@ -20,11 +20,13 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "d
 # Elements that never hold article text.
 OTHER = {"head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
          "textarea", "iframe", "object", "svg", "canvas", "dialog", "menu"}
-# Words in a class, id or role that mark what surrounds an article.
-OTHER_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+# Class names, ids and roles that mark what surrounds an article.
+OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
 MAIN = {"article", "main"}
+# Names say nothing about these elements, nor about those around them.
+ALWAYS_READ = MAIN | {"html", "body"}
 # An open element of the key is closed by the start of one of its values.
 BLOCK_STARTS = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2",
                 "h3", "h4", "h5", "h6", "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul"}
@@ -39,10 +41,15 @@ SAMPLE_PAGES = 4
 class Node:
     """An element, its child elements and texts in page order."""
 
-    __slots__ = ("tag", "other", "parts")
+    __slots__ = ("tag", "never", "named", "parts")
 
-    def __init__(self, tag: str, other: bool = False):
-        self.tag, self.other, self.parts = tag, other, []
+    def __init__(self, tag: str, never: bool = False, named: bool = False):
+        self.tag, self.never, self.named, self.parts = tag, never, named, []
+
+    @property
+    def other(self) -> bool:
+        """Whether the element belongs to what surrounds an article, by its kind or by its names."""
+        return self.never or self.named
 
     def text(self) -> str:
         found, waiting = [], [self]
@@ -68,14 +75,24 @@ class _Tree(HTMLParser):
                 break
             if self.open[at].tag in SCOPES:
                 break
-        words = {w for name, value in attributes if value and name in ("class", "id", "role")
-                 for w in value.lower().replace("-", " ").replace("_", " ").split()}
+        names = {w for name, value in attributes if value and name in ("class", "id", "role")
+                 for w in value.lower().split()}
         hidden = any(name == "hidden" for name, _ in attributes)
-        node = Node(tag, tag in OTHER or hidden or not words.isdisjoint(OTHER_WORDS))
+        if tag in ALWAYS_READ:
+            self._read_around()
+        named = tag not in ALWAYS_READ and not names.isdisjoint(OTHER_NAMES)
+        node = Node(tag, tag in OTHER or hidden, named)
         self.open[-1].parts.append(node)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(node)
 
+    def _read_around(self) -> None:
+        """Ignore the names of the open elements, but not within an article: its comments may be articles too."""
+        for node in self.open:
+            if node.tag == "article":
+                break
+            node.named = False
+
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
