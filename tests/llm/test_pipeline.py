@@ -23,3 +23,21 @@ def test_only_the_row_with_a_benchmark_item_goes(spark, tmp_path):
     rows = [(1, f"a {item} b"), (1, "a text of its own"), (None, item)]
     found = corpus_pipeline.free_of_benchmarks(spark, _docs(spark, rows), str(tmp_path))
     assert [(r.doc_id, r.text) for r in found.collect()] == [(1, "a text of its own")]
+
+
+def test_every_row_loses_its_own_personal_data(spark):
+    # Made-up addresses.
+    rows = [(None, "write to ann@example.org now"), (1, "bob@example.org wrote"), (1, "so did, later on, eve@example.org"),
+            (2, None), (3, "nothing here")]
+    docs = spark.createDataFrame([(number, text, "en", 0) for number, text in rows], COLUMNS)
+    found = corpus_pipeline.without_personal_data(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {
+        (None, "write to [email] now"), (1, "[email] wrote"), (1, "so did, later on, [email]"), (2, None), (3, "nothing here")}
+
+
+def test_terms_that_disclose_an_address_go_from_rows_without_an_id(spark):
+    # Made-up texts: one name stands beside one address only.
+    rows = [(None, f"{a} {a}{a} Zebulon ann@example.org {b}") for a, b in (("red", "house"), ("green", "tree"), ("blue", "sea"))]
+    rows += [(i, "red green blue house tree sea") for i in range(40)]
+    found = corpus_pipeline.without_personal_data(spark, _docs(spark, rows), "").collect()
+    assert len(found) == 43 and not any("Zebulon" in r.text or "@" in r.text for r in found)
