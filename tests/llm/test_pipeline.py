@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up rows whose ids are missing or repeat."""
 
+import random
+
 import corpus_pipeline
 
 COLUMNS = "doc_id long, text string, lang string, n_chars long"
@@ -25,6 +27,16 @@ def test_only_the_row_with_a_benchmark_item_goes(spark, tmp_path):
     assert [(r.doc_id, r.text) for r in found.collect()] == [(1, "a text of its own")]
 
 
+def test_texts_in_no_known_language_go(spark):
+    some, english = random.Random(2), "the old man and his dog went down to the river when it was still dark and cold".split()
+    rows = [(i, " ".join(some.choices(english, k=400)), "en", 0) for i in range(60)]
+    rows += [(100, "人人生而自由在尊严和权利上一律平等", None, 0), (101, "Всі люди народжуються вільними", None, 0),
+             (102, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności", None, 0), (103, "12 34", None, 0),
+             (104, "the dog and the river 人人生", None, 0), (104, "人人生而自由", None, 0)]
+    found = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, COLUMNS), "").collect()
+    assert sorted(r.doc_id for r in found) == [*range(60), 104]
+
+
 def test_every_row_loses_its_own_personal_data(spark):
     # Made-up addresses.
     rows = [(None, "write to ann@example.org now"), (1, "bob@example.org wrote"), (1, "so did, later on, eve@example.org"),

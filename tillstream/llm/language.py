@@ -58,17 +58,19 @@ class LanguageModel:
         self.written = scripts >= 0.01 * np.maximum(1, scripts.sum(axis=0))
         self.prior = scripts.sum(axis=0)
 
-    def scores(self, words: list[str], bucket: Memo) -> np.ndarray:
-        """How much less likely each word is in each language than in the likeliest one.
+    def scores(self, words: list[str], bucket: Memo) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How much less likely each word is in each language than in the likeliest one, the log probability in
+        that one, and the number of trigrams.
 
         Only languages written in the word's script are candidates; where there is none,
-        the word says nothing.
+        the word says nothing and has no trigrams.
         """
         flat, counts = grams(words, bucket)
         likely = np.add.reduceat(self.log[flat], np.cumsum(counts) - counts, axis=0)
         candidates = self.written[[script_of(word[0]) for word in words]]
         likely = np.where(candidates, likely, -1e4)
-        return np.where(candidates.any(axis=1, keepdims=True), likely - likely.max(axis=1, keepdims=True), 0)
+        known, top = candidates.any(axis=1), likely.max(axis=1)
+        return (np.where(known[:, None], likely - top[:, None], 0), np.where(known, top, 0), np.where(known, counts, 0))
 
 
 def learn(labelled: DataFrame, lang_column: str = "lang", text_column: str = "text") -> LanguageModel:
@@ -133,12 +135,16 @@ class _Scores(dict):
         super().__init__()
         self.model, self.bucket = model, Memo(trigram_bucket)
         self.table = np.zeros((0, len(model.languages)), np.float32)
+        self.top, self.trigrams = np.zeros(0, np.float32), np.zeros(0, np.int32)
 
     def add(self, words: set[str]) -> None:
         new = [word for word in words if word not in self]
         if new:
             self.update(zip(new, range(len(self), len(self) + len(new))))
-            self.table = np.concatenate([self.table, self.model.scores(new, self.bucket).astype(np.float32)])
+            scores, top, trigrams = self.model.scores(new, self.bucket)
+            self.table = np.concatenate([self.table, scores.astype(np.float32)])
+            self.top = np.concatenate([self.top, top.astype(np.float32)])
+            self.trigrams = np.concatenate([self.trigrams, trigrams.astype(np.int32)])
 
 
 def _spans(text: str, labels: np.ndarray, languages: list[str]) -> list[tuple[int, int, str]]:
@@ -153,7 +159,7 @@ def _spans(text: str, labels: np.ndarray, languages: list[str]) -> list[tuple[in
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``lang_pred, score, spans`` beside the id column, one row per input row.
+    """``lang_pred, score, known, likelihood, spans`` beside the id column, one row per input row.
 
     Every word is scored in the candidate languages of its script, and a switching penalty
     keeps a span of text in one language unless several words speak against it.
@@ -161,6 +167,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     ``score`` its share of them.  ``spans`` holds the start, end and language of each span
     in code points.  A null text and one without letters are ``und`` with score 0 and no
     spans; so is every text if the model knows no language.
+
+    ``score`` only compares the known languages.  Whether the text is in one of them at all
+    show ``known``, the share of letters in a script that a language is written in, and
+    ``likelihood``, the mean log probability of these words' trigrams in the languages found.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, index = model.languages, _Scores(model)
@@ -176,6 +186,10 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             letters = np.fromiter(map(len, flat), np.int64, len(flat))
             labels = best_path(index.table[at], lengths, model.switching_penalty)
             ends = np.cumsum(lengths)
+            sums = lambda x: np.diff(np.concatenate([[0.0], np.cumsum(x, dtype=np.float64)])[np.concatenate([[0], ends])])
+            trigrams = index.trigrams[at]
+            known = sums(letters * (trigrams > 0)) / np.maximum(1, sums(letters))
+            likelihood = sums(index.top[at] + index.table[at, labels]) / np.maximum(1, sums(trigrams))
             names, scores, spans = [], [], []
             for text, start, end in zip(texts, ends - lengths, ends):
                 if start == end:
@@ -196,11 +210,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
                  pa.array([x[2] for x in flat], pa.string())], ["start", "end", "lang"])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()),
-                 lists([len(s) for s in spans], struct)], [id_column, "lang_pred", "score", "spans"])
+                 pa.array(known), pa.array(likelihood), lists([len(s) for s in spans], struct)],
+                [id_column, "lang_pred", "score", "known", "likelihood", "spans"])
 
     rows = docs.select(id_column, F.col(text_column).cast("string").alias("text"))
     kind = docs.schema[id_column].dataType.simpleString()
-    return map_arrow(rows, run, f"`{id_column}` {kind}, lang_pred string, score double, "
+    return map_arrow(rows, run, f"`{id_column}` {kind}, lang_pred string, score double, known double, likelihood double, "
                                 "spans array<struct<start:int,end:int,lang:string>>")
 
 
