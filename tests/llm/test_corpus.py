@@ -72,6 +72,19 @@ def test_names_never_drop_an_article():
     assert wrapper.main_text(wrapper.parse(page), set()) == "kept"
 
 
+def test_what_all_pages_of_a_host_say_is_left_out(spark):
+    page = "<article><p>Share this story<p>{0} is what only page {0} says, at some length</article>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(12)]
+    rows += [(20, "http://a.org/error", "<main>not found</main>"), (21, "http://b.org/", page.format(21)), (22, None, None)]
+    # Near copies of one article have no template in common.
+    copy = "<article><p>first long paragraph<p>second long paragraph<p>{}</article>"
+    rows += [(30 + i, f"http://c.org/{i}", copy.format(i)) for i in range(3)]
+    found = {r.page_id: r.text for r in wrapper.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    own = "{0} is what only page {0} says, at some length"
+    assert found == {**{i: own.format(i) for i in range(12)}, 20: "not found", 21: "Share this story\n" + own.format(21), 22: "",
+                     **{30 + i: f"first long paragraph\nsecond long paragraph\n{i}" for i in range(3)}}
+
+
 def test_no_link_between_paragraphs_that_share_a_band_is_lost(spark):
     some, words = random.Random(5), [f"w{i}" for i in range(60)]
     lines = []

@@ -1,4 +1,4 @@
-"""Main text of web pages, by aligning the pages of a host."""
+"""Main text of web pages, without what all pages of a host have in common."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.common import map_arrow, pieces, read_table, texts_of
+from tillstream.llm.common import lists, map_arrow, pieces, read_table, stored, texts_of
 
 # Elements without an end tag.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -35,7 +36,8 @@ CLOSED_BY = {"p": BLOCK_STARTS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "
 # An end tag never closes elements outside of these.
 SCOPES = {"table", "td", "th", "ul", "ol", "dl", "article", "main", "section", "div", "body", "html"}
 DEEPEST = 200
-SAMPLE_PAGES = 4
+# A host's template is what stands on this share of its pages; error pages and broken ones may lack it.
+TEMPLATE_SHARE = 0.9
 
 
 class Node:
@@ -51,16 +53,6 @@ class Node:
         """Whether the element belongs to what surrounds an article, by its kind or by its names."""
         return self.never or self.named
 
-    def text(self) -> str:
-        found, waiting = [], [self]
-        while waiting:
-            part = waiting.pop()
-            if isinstance(part, str):
-                found.append(part)
-            else:
-                waiting += reversed(part.parts)
-        return " ".join("".join(found).split())
-
 
 class _Tree(HTMLParser):
     def __init__(self) -> None:
@@ -119,46 +111,8 @@ def parse(html: str) -> Node:
     return tree.root
 
 
-def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """The largest set of matching nodes of two trees that keeps order and parents (simple tree matching).
-
-    Nodes match if their tags do.  Texts are compared by the caller.
-    """
-    def match(x: Node, y: Node) -> tuple[int, list]:
-        xs, ys = ([p for p in n.parts if isinstance(p, Node)] for n in (x, y))
-        best = [[(0, None)] * (len(ys) + 1) for _ in range(len(xs) + 1)]
-        for i, left in enumerate(xs, 1):
-            for j, right in enumerate(ys, 1):
-                options = [(best[i - 1][j][0], None, (i - 1, j)), (best[i][j - 1][0], None, (i, j - 1))]
-                if left.tag == right.tag:
-                    size, pairs = match(left, right)
-                    options.append((best[i - 1][j - 1][0] + size, pairs, (i - 1, j - 1)))
-                best[i][j] = max(options, key=lambda o: o[0])
-        found, i, j = [(x, y)], len(xs), len(ys)
-        while i and j:
-            _, pairs, back = best[i][j]
-            found += pairs or []
-            i, j = back
-        return best[-1][-1][0] + 1, found
-
-    return match(a, b)[1]
-
-
-def template(pages: list[Node]) -> set[tuple[str, str]]:
-    """Tag and text of the nodes that are the same on all of a host's sample pages."""
-    if len(pages) < 2:
-        return set()
-    same = [{(x.tag, x.text()) for x, y in align(pages[0], page) if x.tag not in INLINE and x.text() == y.text()}
-            for page in pages[1:]]
-    return {x for x in set.intersection(*same) if x[1]}
-
-
-def main_text(page: Node, constant: set[tuple[str, str]]) -> str:
-    """The text blocks of the page's article, joined by line ends.
-
-    The article is what stands in ``article`` or ``main`` elements.  On a page without
-    them it is everything that varies among the host's pages.
-    """
+def text_blocks(page: Node) -> tuple[bool, list[str]]:
+    """Whether the page marks its article, and the text blocks of the article or else of the whole page."""
     marked, waiting = [], [page]
     while waiting:
         node = waiting.pop()
@@ -176,65 +130,75 @@ def main_text(page: Node, constant: set[tuple[str, str]]) -> str:
                 blocks[-1].append(part)
             elif part is None:
                 blocks.append([])
-            elif part.other or not marked and (part.tag == "header" or (part.tag, part.text()) in constant):
+            elif part.other or not marked and part.tag == "header":
                 continue
             elif part.tag in INLINE:
                 steps += [" "] * (part.tag == "br") + part.parts[::-1]
             else:
                 blocks.append([])
                 steps += [None, *part.parts[::-1]]
-    return "\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks)))
+    return bool(marked), list(filter(None, (" ".join("".join(b).split()) for b in blocks)))
+
+
+def block_hash(block: str) -> int:
+    return xxhash.xxh64_intdigest(block.encode("utf-8", "replace")) >> 1
+
+
+def main_text(page: Node, constant: set[int]) -> str:
+    """The text blocks of the page's article that are not in the host's template, joined by line ends.
+
+    The article is what stands in ``article`` or ``main`` elements, or the whole page
+    without them.  ``constant`` has the hashes of the template's blocks.  Where they make up
+    more than half of a marked article, the host's pages are copies of one article, which stays.
+    """
+    marked, blocks = text_blocks(page)
+    own = [b for b in blocks if block_hash(b) not in constant] if constant else blocks
+    if marked and 2 * sum(map(len, own)) < sum(map(len, blocks)):
+        own = blocks
+    return "\n".join(own)
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """``host, constant``: hashes of the text blocks that stand on nearly all pages of a host.
+
+    ``pages`` has the columns ``host`` and ``html``.  Pages with the same blocks count once,
+    and a host with a single page has no template.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1, 4 << 20):
+            found = [sorted(set(map(block_hash, text_blocks(parse(html))[1]))) for html in texts_of(batch.column(1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), lists([len(f) for f in found], pa.array([x for f in found for x in f], pa.int64()))],
+                ["host", "blocks"])
+
+    found = map_arrow(pages.select("host", "html"), run, "host string, blocks array<long>").where("size(blocks) > 0")
+    different = stored(found.distinct(), "page-blocks")
+    hosts = different.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
+    repeated = (different.select("host", F.explode("blocks").alias("block")).groupBy("host", "block")
+                .agg(F.count("*").alias("n")).where("n > 1"))
+    return (repeated.join(hosts, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_list("block").alias("constant")))
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
             html_column: str = "html") -> DataFrame:
     """``page_id, url, text`` of every row; a null page and one without an article have the empty text.
 
-    Pages are dealt out in ranges of host and page, so that those of a host lie together
-    and a very large host spans several tasks.  Each task aligns the first four different
-    pages of a host; nodes that are the same on all of them are the host's template, the
-    rest are slots for content.  Pages with a null or broken url count as one host.
+    A first pass counts the text blocks of all pages of each host, a second one leaves out
+    those that are the host's template.  Pages with a null or broken url count as one host.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, constant, waiting, sample = None, set(), [], {}
-
-        def finish(rows: list) -> pa.RecordBatch:
-            texts = [main_text(tree, constant) for _, _, tree in rows]
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string()),
-                 pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-        for batch in pieces(batches, 3, 4 << 20):
-            ready = []
-            for of, page, url, html in zip(*(batch.column(i).to_pylist() for i in range(3)), texts_of(batch.column(3))):
-                if of != host:
-                    if waiting:
-                        constant = template(list(sample.values()))
-                        yield finish(waiting)
-                    if ready:
-                        yield finish(ready)
-                    host, constant, waiting, sample, ready = of, None, [], {}, []
-                tree = parse(html)
-                if constant is not None:
-                    ready.append((page, url, tree))
-                    continue
-                waiting.append((page, url, tree))
-                sample.setdefault(html, tree)
-                if len(sample) == SAMPLE_PAGES or len(waiting) == 16 * SAMPLE_PAGES:
-                    constant = template(list(sample.values()))
-                    yield finish(waiting)
-                    waiting = []
-            if ready:
-                yield finish(ready)
-        if waiting:
-            constant = template(list(sample.values()))
-            yield finish(waiting)
+        for batch in pieces(batches, 2, 4 << 20):
+            texts = [main_text(parse(html), set(constant or ()))
+                     for html, constant in zip(texts_of(batch.column(2)), batch.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
+                                             ["page_id", "url", "text"])
 
     host = F.coalesce(F.lower(F.regexp_extract(url_column, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rows = pages.select(host.alias("host"), F.col(id_column).cast("long").alias("page_id"),
                         F.col(url_column).cast("string").alias("url"), F.col(html_column).cast("string").alias("html"))
-    dealt = rows.repartitionByRange("host", F.xxhash64("page_id")).sortWithinPartitions("host", F.xxhash64("page_id"))
-    return map_arrow(dealt, run, "page_id long, url string, text string")
+    joined = rows.join(stored(templates(rows), "page-templates"), "host", "left")
+    return map_arrow(joined.select("page_id", "url", "html", "constant"), run, "page_id long, url string, text string")
 
 
 def page_texts(spark, folder: str) -> DataFrame:
