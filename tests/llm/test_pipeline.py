@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from tillstream.llm import disclosure
 
 COLUMNS = "doc_id long, text string, lang string, n_chars long"
 
@@ -53,3 +54,12 @@ def test_terms_that_disclose_an_address_go_from_rows_without_an_id(spark):
     rows += [(i, "red green blue house tree sea") for i in range(40)]
     found = corpus_pipeline.without_personal_data(spark, _docs(spark, rows), "").collect()
     assert len(found) == 43 and not any("Zebulon" in r.text or "@" in r.text for r in found)
+
+
+def test_terms_far_from_an_address_that_occurs_once_are_found(spark):
+    # Made-up person and address.
+    common = "the old man and his dog went down to the river when it was still dark and cold "
+    rows = [(0, f"Zebulon lives here\n{common * 3}\nann@example.org")] + [(i, common) for i in range(1, 200)] + [(200, "Quentin")]
+    found = disclosure.find(_docs(spark, rows)).where("size(terms) > 0").collect()
+    text = rows[0][1]
+    assert [(r.doc_id, {text[t.start:t.end] for t in r.terms}) for r in found] == [(0, {"Zebulon", "lives", "here"})]
