@@ -104,3 +104,18 @@ def test_relational_statements(spark):
         "EXCLUDED.record_offset) > (transactions.record_timestamp, transactions.record_partition, "
         "transactions.record_offset)")
     assert F is not None
+
+
+def test_an_upsert_writes_only_its_rows(spark):
+    path = scratch_path(spark, "t")
+    table = SnapshotKeyedTable(spark, path, S.SALES_PER_CATEGORY_TABLE, merge_after=3)
+    table.create_if_absent(_totals(spark, [(f"c{i}", float(i)) for i in range(1000)]))
+    for i in range(2):
+        table.upsert(_totals(spark, [("c1", 10.0 + i)]))
+    written = spark.read.parquet(f"{path}/d=*")
+    assert written.count() == 2
+    table.upsert(_totals(spark, [("new", 1.0)]))  # the third upsert is followed by a merge
+    assert spark.read.parquet(f"{path}/v=4-merged").count() == 1001
+    table.upsert(_totals(spark, [("c2", -1.0)]))
+    got = {r.category: r.total_sales for r in table.read().collect()}
+    assert len(got) == 1001 and (got["c1"], got["c2"], got["new"], got["c9"]) == (11.0, -1.0, 1.0, 9.0)

@@ -45,16 +45,18 @@ def _stream_of(spark, files, upto):
     return folder
 
 
-def test_totals_equal_batch_fold_over_many_batches(spark, odd, sliced_dump):
-    folder = _stream_of(spark, sliced_dump, len(sliced_dump))
+@pytest.mark.parametrize("order", ["oldest first", "newest first"])
+def test_totals_equal_batch_fold_over_many_batches(spark, odd, sliced_dump, order):
+    files = sliced_dump if order == "oldest first" else sliced_dump[::-1]
+    folder = _stream_of(spark, files, len(files))
     run = scratch_path(spark, "totals")
     tables_by_kind = {k: SnapshotKeyedTable(spark, f"{run}/{k}", t) for k, t in
                       {"category": S.SALES_PER_CATEGORY_TABLE, "day": S.SALES_PER_DAY_TABLE,
                        "month": S.SALES_PER_MONTH_TABLE}.items()}
     for t in tables_by_kind.values():
         t.create_if_absent()
-    q = jobs.run(jobs.write_totals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)),
-                                   tables_by_kind, f"{run}/checkpoint"))
+    q = jobs.run(jobs.write_totals(dump_stream(spark, folder, max_files_per_trigger=1), tables_by_kind, f"{run}/state",
+                                   f"{run}/checkpoint"))
     assert len(q.recentProgress) >= len(sliced_dump)
     for kind, fn in (("category", delivery.upsert_sales_per_category), ("day", delivery.upsert_sales_per_day),
                      ("month", delivery.upsert_sales_per_month)):
@@ -68,8 +70,8 @@ def test_restart_resumes_from_checkpoint(spark, odd, sliced_dump):
     table.create_if_absent()
 
     def once():
-        jobs.run(jobs.write_totals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)),
-                                   {"category": table}, f"{run}/checkpoint"))
+        jobs.run(jobs.write_totals(dump_stream(spark, folder, max_files_per_trigger=1), {"category": table}, f"{run}/state",
+                                   f"{run}/checkpoint"))
 
     once()
     for i, f in enumerate(sliced_dump[2:], start=2):
@@ -121,18 +123,6 @@ def test_sales_job_outputs_agree(spark, odd):
         spark_bag(delivery.index_documents(spark, odd))
 
 
-def test_replayed_micro_batch_is_not_folded_twice(spark, odd):
-    from tillstream.plans import topic
-
-    table = SnapshotKeyedTable(spark, scratch_path(spark, "replay"), S.SALES_PER_DAY_TABLE)
-    table.create_if_absent()
-    batch = topic.decoded(spark, odd)
-    jobs.fold_totals(batch, "day", table, batch_id=0)
-    once = spark_bag(table.read())
-    jobs.fold_totals(batch, "day", table, batch_id=0)
-    assert spark_bag(table.read()) == once == spark_bag(delivery.upsert_sales_per_day(spark, odd))
-
-
 def test_late_arrivals_stream_equals_batch(spark, odd, sliced_dump):
     from tillstream.operators import audits
     from tillstream.plans import topic
@@ -141,32 +131,64 @@ def test_late_arrivals_stream_equals_batch(spark, odd, sliced_dump):
     run = scratch_path(spark, "late")
     table = SnapshotKeyedTable(spark, f"{run}/t", jobs.LATE_ARRIVALS_TABLE)
     table.create_if_absent()
-    rows = jobs.late_arrivals(jobs.decode(dump_stream(spark, folder, max_files_per_trigger=1)))
-    jobs.run(jobs.write_keyed(rows, table, f"{run}/checkpoint"))
+    jobs.run(jobs.write_late_arrivals(dump_stream(spark, folder, max_files_per_trigger=1), table, f"{run}/state", f"{run}/checkpoint"))
     assert spark_bag(table.read()) == spark_bag(audits.late_arrivals(topic.decoded(spark, odd), "hour"))
 
 
-@pytest.mark.parametrize("writer", ["totals", "latest"])
-def test_restart_after_a_stop_before_the_commit(spark, odd, sliced_dump, writer):
-    """A batch whose table write is done but whose commit is missing is read again and changes nothing."""
+def _writers(spark, folder, run):
+    """Each stateful writer as (table, function that starts it with a named checkpoint)."""
+    source = lambda: dump_stream(spark, folder, max_files_per_trigger=1)
+    category = SnapshotKeyedTable(spark, f"{run}/category", S.SALES_PER_CATEGORY_TABLE)
+    running = SnapshotKeyedTable(spark, f"{run}/running", jobs.RUNNING_TABLE)
+    latest = SnapshotKeyedTable(spark, f"{run}/latest", S.TRANSACTIONS_TABLE,
+                                ("record_timestamp", "record_partition", "record_offset"))
+    late = SnapshotKeyedTable(spark, f"{run}/late", jobs.LATE_ARRIVALS_TABLE)
+    return {
+        "totals": (category, lambda at: jobs.write_totals(source(), {"category": category}, f"{run}/state", at)),
+        "running": (running, lambda at: jobs.write_running(source(), running, f"{run}/state", at)),
+        "latest": (latest, lambda at: jobs.write_latest(jobs.decode(source()), latest, at)),
+        "late": (late, lambda at: jobs.write_late_arrivals(source(), late, f"{run}/state", at)),
+    }
+
+
+@pytest.mark.parametrize("writer", ["totals", "running", "latest", "late"])
+def test_records_that_are_read_again_change_nothing(spark, sliced_dump, writer):
+    """After a stop before the commit, and with a new checkpoint, the same records come again."""
     import glob
 
-    folder, run = _stream_of(spark, sliced_dump, 1), scratch_path(spark, "stopped")
-    if writer == "totals":
-        table = SnapshotKeyedTable(spark, f"{run}/t", S.SALES_PER_CATEGORY_TABLE)
-        start = lambda at: jobs.write_totals(jobs.decode(dump_stream(spark, folder)), {"category": table}, f"{run}/{at}")
-    else:
-        table = SnapshotKeyedTable(spark, f"{run}/t", S.TRANSACTIONS_TABLE,
-                                   ("record_timestamp", "record_partition", "record_offset"))
-        start = lambda at: jobs.write_latest(jobs.decode(dump_stream(spark, folder)), table, f"{run}/{at}")
+    folder, run = _stream_of(spark, sliced_dump, 2), scratch_path(spark, "stopped")
+    table, start = _writers(spark, folder, run)[writer]
     table.create_if_absent()
-    jobs.run(start("first"))
+    jobs.run(start(f"{run}/first"))
     once = spark_bag(table.read())
     root = run.replace("file:", "")
-    for commit in glob.glob(f"{root}/first/commits/*") + glob.glob(f"{root}/first/commits/.*crc"):
+    for commit in glob.glob(f"{root}/first/commits/1") + glob.glob(f"{root}/first/commits/.1.crc"):
         os.remove(commit)
-    jobs.run(start("first"))
+    jobs.run(start(f"{run}/first"))
     assert spark_bag(table.read()) == once
-    if writer == "totals":  # a new checkpoint counts its batches from 0 again, and none of them is skipped
-        jobs.run(start("second"))
-        assert spark_bag(table.read()) != once
+    jobs.run(start(f"{run}/second"))
+    assert spark_bag(table.read()) == once != []
+
+
+def test_tables_catch_up_after_a_stop_between_log_and_table(spark, odd):
+    from tillstream.sinks.record_log import RecordLog
+    from tillstream.streaming.folds import amounts
+
+    run = scratch_path(spark, "behind")
+    log = RecordLog(spark, f"{run}/state/amounts")
+    dump = spark.read.parquet(f"{odd}/txn_messages.parquet")
+    log.append("stopped-0", dump.where("offset % 3 = 0"), amounts)
+    table = SnapshotKeyedTable(spark, f"{run}/t", S.SALES_PER_CATEGORY_TABLE)
+    jobs.run(jobs.write_totals(streams.topic_source(spark, odd), {"category": table}, f"{run}/state", f"{run}/checkpoint"))
+    assert spark_bag(table.read()) == spark_bag(delivery.upsert_sales_per_category(spark, odd))
+
+
+def test_the_log_remembers_ranges_not_records(spark):
+    from tillstream.sinks.record_log import RecordLog
+
+    log = RecordLog(spark, scratch_path(spark, "log"))
+    rows = lambda a, b: spark.range(a, b).selectExpr("'t' as topic", "1 as partition", "id as offset")
+    for i, (a, b) in enumerate([(0, 500), (900, 1000), (400, 950), (0, 1000), (1005, 1006)]):
+        log.append(f"b{i}", rows(a, b))
+    assert log.read().count() == log.read().distinct().count() == 1001
+    assert sorted((r.first, r["last"]) for r in log._seen().collect()) == [(0, 999), (1005, 1005)]

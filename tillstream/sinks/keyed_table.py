@@ -15,9 +15,9 @@ Two stores implement the same interface:
                        written to a staging table by Spark's JDBC writer from the
                        executors, then one ``INSERT ... ON CONFLICT`` statement
                        merges it, with retries.
-``SnapshotKeyedTable`` Parquet snapshots in a folder, for offline runs and tests:
-                       each write merges the current snapshot with the batch in one
-                       distributed join and commits a new snapshot folder.
+``SnapshotKeyedTable`` Parquet files in a folder, where no database is at hand: each
+                       write adds only the batch's rows, reading takes the newest row
+                       of every key, and now and then all are merged into a snapshot.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.schema import TableDef
 from tillstream.sinks import files
@@ -66,48 +67,65 @@ class KeyedTable:
         raise NotImplementedError
 
 
-def _version_struct(prefix: str, version: tuple[str, ...]):
-    return F.struct(*[F.col(f"{prefix}.{v}").alias(v) for v in version])
-
-
 class SnapshotKeyedTable(KeyedTable):
-    """A keyed table kept as committed Parquet snapshots under ``path``.
+    """A keyed table kept as committed Parquet folders under ``path``.
 
-    Snapshot ``v=<n>`` is current when it is the highest-numbered one with a commit
-    marker.  Batch ids already applied are recorded in the snapshot names, so a
-    replayed batch is skipped.
+    A folder ``v=<n>`` is a snapshot of the whole table, ``d=<n>`` the rows of one upsert.
+    The table is the newest snapshot with the upserts after it, so an upsert costs as much
+    as its batch.  After ``merge_after`` upserts a new snapshot is written.  A folder counts
+    once its commit marker is there.  Its name also holds the name of the micro-batch, so a
+    replayed batch is skipped.  Older folders stay, for readers that still use them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: TableDef, version: tuple[str, ...] = ()):
+    NUMBER = "commit_number"
+
+    def __init__(self, spark: SparkSession, path: str, table: TableDef, version: tuple[str, ...] = (), merge_after: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.table = table
         self.version = version
+        self.merge_after = merge_after
 
-    def _snapshots(self) -> list[tuple[int, str]]:
-        committed = files.glob_parents(self.spark, f"{self.path}/v=*/_SUCCESS")
+    def _commits(self) -> list[tuple[int, str]]:
+        """Number and name of every committed folder, oldest first."""
+        committed = files.glob_parents(self.spark, f"{self.path}/[vd]=*/_SUCCESS")
         return sorted((int(name[2:].split("-")[0]), name) for name in committed)
 
-    def _stored_schema(self):
-        from pyspark.sql import types as T
-
+    def _stored_schema(self) -> T.StructType:
         fields = list(self.table.schema.fields)
-        if self.version:
-            fields += [T.StructField(v, T.LongType() if v != "record_timestamp" else T.TimestampType())
-                       for v in self.version]
+        fields += [T.StructField(v, T.LongType() if v != "record_timestamp" else T.TimestampType()) for v in self.version]
         return T.StructType(fields)
 
+    def _parts(self) -> tuple[DataFrame | None, DataFrame | None]:
+        """The newest snapshot, and the rows of the upserts after it with their commit numbers."""
+        commits = self._commits()
+        last = max((n for n, name in commits if name.startswith("v=")), default=-1)
+        schema = T.StructType([*self._stored_schema().fields, T.StructField(self.NUMBER, T.LongType())])
+        reader = self.spark.read.schema(schema)
+        snapshot = [f"{self.path}/{name}" for n, name in commits if n == last]
+        upserts = [f"{self.path}/{name}" for n, name in commits if n > last]
+        return reader.parquet(*snapshot) if snapshot else None, reader.parquet(*upserts) if upserts else None
+
     def _current(self) -> DataFrame:
-        snaps = self._snapshots()
-        if not snaps:
-            return self.spark.createDataFrame([], self._stored_schema())
-        return self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{snaps[-1][1]}")
+        """One row per key: of the largest version, and of those the last written."""
+        snapshot, upserts = self._parts()
+        names = self._stored_schema().fieldNames()
+        if upserts is None:
+            return self.spark.createDataFrame([], self._stored_schema()) if snapshot is None else snapshot.select(*names)
+        key, order = list(self.table.key), F.struct(*self.version, self.NUMBER)
+        newest = lambda rows: rows.groupBy(*key).agg(F.max_by(F.struct(*names), order).alias("row")).select("row.*")
+        if snapshot is None:
+            return newest(upserts)
+        # Only rows of the snapshot whose keys were written again take part in the comparison.
+        touched = upserts.select(*key).distinct()
+        again = snapshot.join(touched, key, "left_semi").select(*upserts.columns)
+        return snapshot.join(touched, key, "left_anti").select(*names).unionByName(newest(again.unionByName(upserts)))
 
     def create_if_absent(self, initial: DataFrame | None = None) -> bool:
-        if self._snapshots():
+        if self._commits():
             return False
         rows = self.spark.createDataFrame([], self._stored_schema()) if initial is None else self._typed(initial)
-        self._commit(rows, "create")
+        self._commit(rows, "v", "create")
         return True
 
     def _typed(self, rows: DataFrame) -> DataFrame:
@@ -115,49 +133,41 @@ class SnapshotKeyedTable(KeyedTable):
         return rows.select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns
                              else F.lit(None).cast(f.dataType).alias(f.name) for f in self._stored_schema().fields])
 
-    def _commit(self, rows: DataFrame, tag: str) -> None:
-        # Number past every snapshot folder, committed or not, so an interrupted
-        # write is never reused or overwritten.
+    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
+        # Number past every folder, committed or not, so an interrupted write is never
+        # reused or overwritten.
         taken = [int(name[2:].split("-")[0]) for name in files.list_names(self.spark, self.path)
-                 if name.startswith("v=")]
+                 if name.startswith(("v=", "d="))]
         n = max(taken) + 1 if taken else 0
-        rows.write.mode("errorifexists").parquet(f"{self.path}/v={n}-{tag}")
+        rows.withColumn(self.NUMBER, F.lit(n).cast("long")).write.mode("errorifexists").parquet(f"{self.path}/{kind}={n}-{tag}")
 
     def applied(self, batch_id: str) -> bool:
-        return any(name.endswith(f"-b{batch_id}") for _, name in self._snapshots())
+        return any(name.endswith(f"-b{batch_id}") for _, name in self._commits())
 
     def upsert(self, rows: DataFrame, batch_id: str | None = None, attempts: int = 3) -> None:
-        """Merge ``rows`` into a new snapshot.  A failed attempt leaves no committed
-        snapshot and is retried; a batch id already committed is skipped, so a retry or
-        a replay is never applied twice."""
+        """Add ``rows`` in one commit.  A failed attempt leaves nothing committed and is
+        retried; a batch id already committed is skipped, so a retry or a replay is never
+        applied twice."""
         for attempt in range(attempts):
             if batch_id is not None and self.applied(batch_id):
                 return
             try:
                 self._merge(rows, batch_id)
-                return
+                break
             except Exception:
                 if attempt == attempts - 1:
                     raise
                 time.sleep(0.5 * (attempt + 1))
+        commits = self._commits()
+        if sum(n > max((m for m, name in commits if name.startswith("v=")), default=-1) for n, _ in commits) >= self.merge_after:
+            self.merge()
 
     def _merge(self, rows: DataFrame, batch_id: str | None) -> None:
-        stored, incoming = self._stored_schema(), self._typed(rows)
-        key = list(self.table.key)
-        cur = self._current().alias("cur")
-        new = incoming.alias("new")
-        cond = [F.col(f"cur.{k}") == F.col(f"new.{k}") for k in key]
-        joined = cur.join(new, cond, "full_outer")
-        take_new = F.col(f"new.{key[0]}").isNotNull() & F.col(f"cur.{key[0]}").isNull()
-        if self.version:
-            newer = _version_struct("new", self.version) > _version_struct("cur", self.version)
-            no_version = F.col(f"cur.{self.version[0]}").isNull()
-            take_new = take_new | (F.col(f"new.{key[0]}").isNotNull() & (no_version | newer))
-        else:
-            take_new = take_new | F.col(f"new.{key[0]}").isNotNull()
-        merged = joined.select(*[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c)
-                                 for c in stored.fieldNames()])
-        self._commit(merged, f"b{batch_id}" if batch_id is not None else uuid.uuid4().hex[:8])
+        self._commit(self._typed(rows), "d", f"b{batch_id}" if batch_id is not None else uuid.uuid4().hex[:8])
+
+    def merge(self) -> None:
+        """Write the whole table as a new snapshot, which makes later reads cheaper."""
+        self._commit(self._current(), "v", "merged")
 
     def read(self) -> DataFrame:
         return self._current().select(*self.table.columns)

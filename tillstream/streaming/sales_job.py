@@ -8,11 +8,10 @@ It runs as two queries over the same source, each with its own checkpoint:
            upserted into the transactions table, and every id's latest document is
            indexed.  Rows and documents carry their arrival position as version, so
            a replayed or late batch never replaces newer data.
-*totals*   each micro-batch is folded in arrival order by the distributed ordered
-           fold, seeded with the stored totals of the keys it touches, and the
-           changed totals are upserted into ``sales_per_category``,
-           ``sales_per_day`` and ``sales_per_month``; the tables are the fold's
-           state, and a replayed batch is skipped by its id.
+*totals*   each micro-batch's amounts go to a log that holds every position once; the
+           keys they touch are folded on in arrival order, and the changed totals are
+           upserted into ``sales_per_category``, ``sales_per_day`` and
+           ``sales_per_month``.
 
 All tables are created before either query starts.  The two outputs commit
 separately and are consistent with each other once both have drained the source.
@@ -38,7 +37,7 @@ from tillstream.streaming import jobs
 @dataclass
 class SalesJobSinks:
     """Where the job writes: the four keyed tables, the index transport, the quarantine
-    folder and one checkpoint folder per query."""
+    folder, one checkpoint folder per query and the folder of the totals' amounts."""
 
     transactions: KeyedTable
     totals: dict[str, KeyedTable]
@@ -46,6 +45,7 @@ class SalesJobSinks:
     quarantine_folder: str
     detail_checkpoint: str
     totals_checkpoint: str
+    totals_state: str
     index_name: str = "transactions"
     print_rows: int = 0  # rows of each decoded micro-batch printed to the console
 
@@ -89,5 +89,5 @@ def start(spark: SparkSession, source: Callable[[], DataFrame], sinks: SalesJobS
     # changes nothing; repeats are removed within each batch only, with no state.
     detail = jobs.started(source().writeStream.foreachBatch(lambda b, i: write_detail(b, i, sinks, dedupe))
                           .option("checkpointLocation", sinks.detail_checkpoint).trigger(**trig), spark)
-    totals = jobs.write_totals(jobs.decode(source(), dedupe), sinks.totals, sinks.totals_checkpoint, trig)
+    totals = jobs.write_totals(source(), sinks.totals, sinks.totals_state, sinks.totals_checkpoint, trig)
     return detail, totals
