@@ -176,6 +176,11 @@ def test_values_must_be_one_json_object(spark):
         good + good: "malformed",
         good + "," + good: "malformed",
         good + " junk }": "malformed",
+        good + "],[{}": "malformed",
+        good + "] junk }": "malformed",
+        good + " ] } ]}": "malformed",
+        good + "}": "malformed",
+        good.replace("books", "a }] b"): None,
         good.replace("0001\"", "0001\\n\""): "rejected",
         good.replace(":00\"}", ":00\\n\"}"): "rejected",
         good[:-1] + ',"productCategory":"toys"}': None,
@@ -187,4 +192,4 @@ def test_values_must_be_one_json_object(spark):
     for i, wanted in enumerate(cases.values()):
         reason = found[i]["reason"]
         assert reason == wanted or (wanted == "rejected" and reason), (i, reason)
-    assert found[6]["product_category"] == "toys"
+    assert found[len(cases) - 1]["product_category"] == "toys"

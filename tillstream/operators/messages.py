@@ -105,8 +105,12 @@ def classify(records: DataFrame) -> DataFrame:
         keep, [F.when(shaped, F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(MESSAGE_SCHEMA),
                                           JSON_OPTIONS)).alias("objects")])
     # Inside brackets, a second object or text after the first one shows as a syntax error
-    # or as another element.
-    parsed = _once(parsed, keep, [F.when(F.size("objects") == 1, _last_values(F.col("objects")[0])).alias("m")])
+    # or as another element, unless it closes the brackets itself.  Such text cannot stand
+    # inside an outer object as well.
+    closes = F.col("value").rlike(r"\}\s*\]")
+    member = F.get_json_object(F.concat(F.lit('{"value":'), F.col("value"), F.lit("}")), "$.value")
+    alone = (F.size("objects") == 1) & F.when(closes, member.isNotNull()).otherwise(True)
+    parsed = _once(parsed, keep, [F.when(alone, _last_values(F.col("objects")[0])).alias("m")])
     m = F.col("m")
     known = F.array(*map(F.lit, S.JSON_KEYS))
     extracted = _once(parsed, keep, [

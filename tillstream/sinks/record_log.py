@@ -73,6 +73,11 @@ class RecordLog:
         return self.spark.read.parquet(*[f"{self.path}/batches/n={n}-{name}" for name, n in sorted(self.batches().items(), key=lambda x: x[1])
                                          if numbers is None or n in numbers])
 
+    def before(self, number: int) -> DataFrame:
+        """The records of all batches before ``number``."""
+        numbers = [n for n in self.batches().values() if n < number]
+        return self.read(numbers) if numbers else self.read([number]).limit(0)
+
     def pending(self, table: KeyedTable) -> list[int]:
         """The batches that ``table`` lacks.  It takes them in order, so all before the last one it has are in it."""
         found = []
