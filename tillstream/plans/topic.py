@@ -14,6 +14,7 @@ from tillstream.operators import audits, messages, offsets
 from tillstream.operators.projections import transaction_rows as table_rows
 from tillstream.session import scratch_path
 from tillstream.sinks import quarantine
+from tillstream.sinks.archive import TopicArchive
 from tillstream.sources.tables import offset_commits, topic_dump
 
 
@@ -120,7 +121,8 @@ def resume(spark: SparkSession, records: DataFrame, commits: DataFrame, group: s
     """Continue ``group`` from its positions: decode the records it has not processed,
     write the valid rows and quarantine the rest, then append the group's new offset
     commits, only after the rows are written.  Returns the written rows."""
-    pending = messages.classify(offsets.resume_from(records, commits, group)).persist()
+    # Dump repeats are removed last, among the few records that are left.
+    pending = messages.classify(messages.distinct_records(offsets.resume_from(records, commits, group))).persist()
     messages.decoded(pending).write.mode("errorifexists").parquet(rows_folder)
     quarantine.write_quarantine(messages.quarantined(pending), quarantine_folder)
     offsets.next_commits(pending, group).write.mode("append").parquet(commits_folder)
@@ -131,5 +133,20 @@ def resume(spark: SparkSession, records: DataFrame, commits: DataFrame, group: s
 def resume_ingest(spark: SparkSession, root: str, group: str = RESUME_GROUP) -> DataFrame:
     """The decoded records a stopped consumer group has not processed yet."""
     run = scratch_path(spark, "resume-ingest")
-    return resume(spark, records(spark, root), offset_commits(spark, root), group, f"{run}/rows",
+    return resume(spark, topic_dump(spark, root), offset_commits(spark, root), group, f"{run}/rows",
                   f"{run}/quarantine", f"{run}/commits")
+
+
+def archive_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the topic's records by broker day, and list what each day holds and lacks."""
+    archive = TopicArchive(spark, scratch_path(spark, "topic-archive"))
+    archive.add(topic_dump(spark, root))
+    return archive.manifest()
+
+
+ARCHIVE_TOPIC_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM txn_messages),
+     g AS (SELECT *, "offset" - lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS gap FROM r)
+SELECT topic, "partition", ("timestamp" AT TIME ZONE 'UTC')::DATE AS broker_date, count(*), min("offset"), max("offset"),
+       coalesce(sum(octet_length(value)), 0)::BIGINT, coalesce(sum(gap), 0)::BIGINT
+FROM g GROUP BY 1, 2, 3"""

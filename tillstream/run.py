@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tillstream.plans import delivery, ledger, streams, tables, topic
+from tillstream.plans import delivery, insights, ledger, streams, tables, topic
 
-_MODULES = (ledger, topic, tables, delivery, streams)
+_MODULES = (ledger, insights, topic, tables, delivery, streams)
 
 
 def jobs() -> dict:

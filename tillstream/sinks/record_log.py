@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.operators.messages import distinct_records
 from tillstream.sinks import files
@@ -42,12 +43,15 @@ def positions(records: DataFrame) -> DataFrame:
 class RecordLog:
     """Records with ``topic, partition, offset`` and any other columns, in numbered batches under ``path``.
 
-    One writer at a time may append.
+    Within a batch, files are divided by the columns ``divided_by``; such a log needs its
+    ``schema``, as an empty batch has no file to read it from.  One writer at a time may append.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, divided_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
+        self.divided_by = divided_by
 
     def batches(self) -> dict[str, int]:
         """The number of every committed batch by its name."""
@@ -65,13 +69,14 @@ class RecordLog:
             taken = [int(x.removeprefix("n=").split("-")[0]) for x in files.list_names(self.spark, f"{self.path}/batches")
                      if x.startswith("n=")]
             known[name] = max(taken, default=-1) + 1
-            of(self.unseen(records)).write.parquet(f"{self.path}/batches/n={known[name]}-{name}")
+            of(self.unseen(records)).write.partitionBy(*self.divided_by).parquet(f"{self.path}/batches/n={known[name]}-{name}")
         return known[name]
 
     def read(self, numbers: list[int] | None = None) -> DataFrame:
         """The records of the given batches, or of all."""
-        return self.spark.read.parquet(*[f"{self.path}/batches/n={n}-{name}" for name, n in sorted(self.batches().items(), key=lambda x: x[1])
-                                         if numbers is None or n in numbers])
+        reader = self.spark.read.option("basePath", f"{self.path}/batches")
+        folders = [f"{self.path}/batches/n={n}-{name}" for name, n in self.batches().items() if numbers is None or n in numbers]
+        return (reader if self.schema is None else reader.schema(self.schema)).parquet(*folders).drop("n")
 
     def before(self, number: int) -> DataFrame:
         """The records of all batches before ``number``."""

@@ -47,7 +47,6 @@ class SalesJobSinks:
     totals_checkpoint: str
     totals_state: str
     index_name: str = "transactions"
-    print_rows: int = 0  # rows of each decoded micro-batch printed to the console
 
 
 def create_tables(sinks: SalesJobSinks, initial: DataFrame | None = None) -> None:
@@ -64,8 +63,6 @@ def write_detail(batch: DataFrame, batch_id: int, sinks: SalesJobSinks, dedupe:
         batch = messages.distinct_records(batch)
     classified = messages.classify(batch).persist()
     valid = messages.decoded(classified)
-    if sinks.print_rows:
-        valid.show(sinks.print_rows, truncate=False)
     over = audits.has_oversize_text()
     rejected = messages.quarantined(classified).unionByName(
         valid.filter(over).select("partition", "offset", F.lit("oversize").alias("reason"),
