@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of the same work, on small made-up rows."""
 
 import random
+import tracemalloc
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -40,6 +41,38 @@ def test_items_with_a_few_edits_are_found(spark):
     assert [(r.doc_id, r.item_id, r.edits) for r in found.collect()] == [(1, 9, 1)]
 
 
+def test_short_items_are_whole_words(spark):
+    docs = [(1, "He said: 42, Main st."), (2, "142 main street"), (3, "42 main\n42 main st"), (4, "42 main st")]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame([(9, "42 Main St"), (8, "?!"), (7, "main")], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.edits, r.end) for r in found.collect()) == [
+        (1, 7, 0, 15), (1, 9, 0, 18), (2, 7, 0, 8), (3, 7, 0, 7), (3, 9, 0, 18), (4, 7, 0, 7), (4, 9, 0, 10)]
+
+
+def test_texts_and_items_that_repeat_themselves_take_little_memory():
+    item, text = b"0 1 " * 250 + b"the end", b"0 1 " * 250_000
+    index = decontaminate.ItemIndex([(1, item), (2, b"0 1 " * 100 + b"0")], 0.08)
+    tracemalloc.start()
+    found = index.matches(text + b"the end", index.hits(np.frombuffer(text + b"the end", np.uint8)))
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+    assert (2, 0, 401) in found and any(number == 1 and edits <= 7 for number, edits, _ in found)
+
+
+def test_bands_are_the_same_counted_at_once_or_in_parts(monkeypatch):
+    some = random.Random(8)
+    for _ in range(60):
+        items = [(i, bytes(some.choices(b"ab ", k=some.randint(16, 60)))) for i in range(3)]
+        text = bytes(some.choices(b"ab ", k=300)) + items[0][1] + bytes(some.choices(b"ab ", k=50))
+        index = decontaminate.ItemIndex(items, 0.1)
+        at = index.hits(np.frombuffer(text, np.uint8))
+        whole = index.matches(text, at)
+        with monkeypatch.context() as few:
+            few.setattr(decontaminate, "MOST_PAIRS", 10)
+            assert sorted(index.matches(text, at)) == sorted(whole)
+        assert (0, 0) in [m[:2] for m in whole]
+
+
 def test_embeddings_without_direction_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.01]), (3, [0.0, 0.0]), (4, None), (5, [float("nan"), 1.0]), (6, [1.0, 0.0])]
     found = {r.vec_id: (r.n_links, r.component_id, r.kept)

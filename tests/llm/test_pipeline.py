@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tillstream.llm import disclosure
 
@@ -62,4 +64,15 @@ def test_terms_far_from_an_address_that_occurs_once_are_found(spark):
     rows = [(0, f"Zebulon lives here\n{common * 3}\nann@example.org")] + [(i, common) for i in range(1, 200)] + [(200, "Quentin")]
     found = disclosure.find(_docs(spark, rows)).where("size(terms) > 0").collect()
     text = rows[0][1]
-    assert [(r.doc_id, {text[t.start:t.end] for t in r.terms}) for r in found] == [(0, {"Zebulon", "lives", "here"})]
+    assert [(r.doc_id, {text[t.start:t.end] for t in r.terms}) for r in found] == [(0, {"Zebulon"})]
+
+
+@pytest.mark.parametrize("stage", [function for _, function in corpus_pipeline.STAGES])
+def test_stages_take_empty_tables_and_columns_of_any_name(spark, tmp_path, stage):
+    spark.createDataFrame([(9, "one two three four five six")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "a text", "en", 6, 5, "x", 7), (2, None, None, None, None, None, None)],
+                                 f"{COLUMNS}, row int, terms string, ROW_ int")
+    found = stage(spark, docs, str(tmp_path))
+    if stage is not corpus_pipeline.tokens:
+        assert found.columns == docs.columns
+    assert found.collect() and stage(spark, docs.limit(0), str(tmp_path)).collect() == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterator
 
@@ -20,9 +21,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def map_arrow(rows: DataFrame, func: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable in the workers."""
+    """``mapInArrow`` with this package importable in the workers, which give back their memory after each task.
+
+    Spark keeps Python workers for later tasks, and what a task has freed would otherwise stay with them.
+    """
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(func, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from func(batches)
+        finally:
+            release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system, where its C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def unused(name: str, columns: list[str]) -> str:
+    """``name``, with underscores behind it until no column is called so (Spark ignores letter case)."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def pieces(batches: Iterator[pa.RecordBatch], column: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

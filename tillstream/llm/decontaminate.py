@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillstream.llm.common import bytes_of, map_arrow, pieces, read_table
 
 Q = 8
+# Pairs of equal q-grams of a text and an item that are counted at a time.
+MOST_PAIRS = 1 << 21
 BLOCK_BYTES = 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 24
@@ -85,6 +87,15 @@ class ItemIndex:
         found = np.searchsorted(self.grams, grams[at])
         return at[self.grams[np.minimum(found, len(self.grams) - 1)] == grams[at]]
 
+    def candidates(self, joined: bytes, ends: np.ndarray, share: float) -> list[int]:
+        """The texts in which as many hits as any match needs lie within the length of the longest one."""
+        at, fewest = self.hits(np.frombuffer(joined, np.uint8)), int(self.needed.min())
+        near = np.zeros(len(at), bool)
+        reach = int(self.longest * (1 + share)) + 1
+        if len(at) >= fewest:
+            near[:len(at) - fewest + 1] = at[fewest - 1:] - at[:len(at) - fewest + 1] <= reach
+        return np.unique(np.searchsorted(ends, at[near], "right")).tolist()
+
     def matches(self, text: bytes, at: np.ndarray) -> list[tuple[int, int, int]]:
         """``(item id, edits, end)`` of the best match of each item that the text contains, from its hits ``at``.
 
@@ -93,28 +104,65 @@ class ItemIndex:
         overlapping bands of diagonals; bands with enough of them are aligned.
         """
         grams = qgrams(np.frombuffer(text, np.uint8))[at]
-        first, last = np.searchsorted(self.grams, grams, "left"), np.searchsorted(self.grams, grams, "right")
-        times = last - first
-        entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[entry]
-        diagonal = np.repeat(at, times) - self.offset[entry] + self.longest
-        width = self.edits[item] + 1
-        best: dict[int, tuple[int, int]] = {}
-        bands = np.concatenate([diagonal // width, diagonal // width - 1])
         spread = len(text) + 2 * self.longest + 2
-        keys, counts = np.unique(np.concatenate([item, item]) * spread + bands + 1, return_counts=True)
-        for key in keys[counts >= self.needed[keys // spread]].tolist():
+        best: dict[int, tuple[int, int]] = {}
+        # In a text that repeats itself, most stretches have been aligned before.
+        aligned: dict[tuple[int, int, bytes], tuple[int, int]] = {}
+        for key in self._full_bands(grams, at, spread):
             which, band = key // spread, key % spread - 1
             edits = int(self.edits[which])
             number, wanted = self.items[which]
+            if best.get(number, (1, 0))[0] == 0:
+                continue  # no later band has an earlier match without edits
             low = band * (edits + 1) - self.longest
             found = text.find(wanted, max(0, low), max(0, low + 2 * edits + 2 + len(wanted)))
-            result = ((0, found + len(wanted)) if found >= 0
-                      else alignment_edits(wanted, text, low - edits, 4 * edits + 2))
+            if found >= 0:
+                result = 0, found + len(wanted)
+            else:
+                first, width = low - edits, 4 * edits + 2
+                stretch = which, min(0, first), text[max(0, first):max(0, first + len(wanted) + width + 1)]
+                if stretch not in aligned:
+                    fewest, end = alignment_edits(wanted, text, first, width)
+                    aligned[stretch] = fewest, end - first
+                result = aligned[stretch][0], aligned[stretch][1] + first
             if result[0] <= edits and result < best.get(number, (edits + 1, 0)):
                 best[number] = result
         return [(number, *result) for number, result in best.items()]
 
+    def _full_bands(self, grams: np.ndarray, at: np.ndarray, spread: int) -> list[int]:
+        """``item * spread + band + 1`` of the bands that hold as many hits as the item needs."""
+        first, last = np.searchsorted(self.grams, grams, "left"), np.searchsorted(self.grams, grams, "right")
+        times = last - first
+        if times.sum() <= MOST_PAIRS:
+            entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+            item = self.item[entry]
+            band = (np.repeat(at, times) - self.offset[entry] + self.longest) // (self.edits[item] + 1)
+            keys, counts = np.unique(np.concatenate([item, item]) * spread + np.concatenate([band, band - 1]) + 1, return_counts=True)
+            return keys[counts >= self.needed[keys // spread]].tolist()
+        # Text and items repeat themselves.  Each item's hits are counted a part at a time, so
+        # memory grows with the number of bands and not with that of the pairs.
+        found = []
+        for which in np.unique(np.concatenate([self.item[a:b] for a, b in set(zip(first.tolist(), last.tolist()))])).tolist():
+            own = np.flatnonzero(self.item == which)
+            low, high = np.searchsorted(self.grams[own], grams, "left"), np.searchsorted(self.grams[own], grams, "right")
+            width, offsets = int(self.edits[which]) + 1, self.offset[own]
+            counts = np.zeros(spread // width + 2, np.int64)
+            ends = np.cumsum(high - low)
+            start = 0
+            while start < len(at):
+                stop = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + MOST_PAIRS, "right")))
+                n = (high - low)[start:stop]
+                entry = np.repeat(low[start:stop] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                counts += np.bincount((np.repeat(at[start:stop], n) - offsets[entry] + self.longest) // width, minlength=len(counts))
+                start = stop
+            both = counts + np.append(counts[1:], 0)
+            # A band reaches over two widths of diagonals; the first one begins before them all.
+            bands = np.flatnonzero(both >= self.needed[which])
+            found += (which * spread + bands + 1).tolist()
+            if counts[0] >= self.needed[which]:
+                found.append(which * spread)
+        return found
+
 
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str):
     """The distinct items in blocks of about 4 MB, whatever the size of the benchmark."""
@@ -122,7 +170,7 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str):
     rows = benchmark.select(F.col(id_column).cast("long"), F.col(text_column).cast("string")).dropna().distinct()
     for number, text in rows.toLocalIterator():
         text = plain(text.encode("utf-8", "replace"))
-        if len(text) < 2 * Q:
+        if not text:
             continue
         block.append((number, text))
         size += len(text)
@@ -140,7 +188,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.08, id_
     Letter case, punctuation and white space don't count.  An item is contained if edits
     to at most ``share`` of its characters turn it into a part of the document; ``end``
     is where that part ends in the text's plain form (:func:`plain`), in bytes.  Items
-    with fewer than 16 plain bytes say too little and are ignored, as are null texts.
+    with fewer than 16 plain bytes are found as whole words and without edits; null texts and
+    items without a letter or digit are ignored.
     Rows with the same id give rows each.  The benchmark is searched for in blocks of
     4 MB, each of them in one pass over the documents.
     """
@@ -154,24 +203,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.08, id_
 
 
 def _search(items: list[tuple[int, bytes]], share: float):
+    long = [item for item in items if len(item[1]) >= 2 * Q]
+    short = [item for item in items if len(item[1]) < 2 * Q]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items, share)
-        fewest = int(index.needed.min())
+        index = ItemIndex(long, share) if long else None
         for batch in pieces(batches, 1):
             texts = [plain(t) for t in bytes_of(batch.column(1))]
-            at = index.hits(np.frombuffer(b"\n".join(texts), np.uint8))
             ends = np.cumsum([len(t) + 1 for t in texts])
-            found = []
-            # As many hits as any match needs must lie within the length of the longest one.
-            near = np.zeros(len(at), bool)
-            reach = int(index.longest * (1 + share)) + 1
-            if len(at) >= fewest:
-                near[:len(at) - fewest + 1] = at[fewest - 1:] - at[:len(at) - fewest + 1] <= reach
-            for row in np.unique(np.searchsorted(ends, at[near], "right")).tolist():
-                start = int(ends[row]) - len(texts[row]) - 1
-                own = at[np.searchsorted(at, start):np.searchsorted(at, start + len(texts[row]) - Q + 1)] - start
-                number = batch.column(0)[row].as_py()
-                found += [(number, *m) for m in index.matches(texts[row], own)]
+            joined = b"\n".join(texts)
+            numbers = batch.column(0).to_pylist()
+            found = [(numbers[row], *match) for row, *match in whole_words(short, joined, ends)]
+            if index:
+                found += [(numbers[row], *match) for row in index.candidates(joined, ends, share)
+                          for match in index.matches(texts[row], index.hits(np.frombuffer(texts[row], np.uint8)))]
             columns = list(zip(*found)) or [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
                                              ["doc_id", "item_id", "edits", "end"])
@@ -179,6 +224,19 @@ def _search(items: list[tuple[int, bytes]], share: float):
     return run
 
 
+def whole_words(items: list[tuple[int, bytes]], joined: bytes, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """``(row, item id, 0, end)`` of the first place where each text has an item as whole words; each text ends with a line."""
+    for number, item in items:
+        at = joined.find(item)
+        while at >= 0:
+            stop = at + len(item)
+            if joined[at - 1:at] in (b"", b" ", b"\n") and joined[stop:stop + 1] in (b"", b" ", b"\n"):
+                row = int(np.searchsorted(ends, at, "right"))
+                yield row, number, 0, stop - (int(ends[row - 1]) if row else 0)
+                stop = int(ends[row])
+            at = joined.find(item, stop)
+
+
 def benchmark_leaks(spark, folder: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it contains."""
     return contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
