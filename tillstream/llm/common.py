@@ -118,6 +118,24 @@ def remove_own(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+class Tables:
+    """Intermediate tables that are removed at the end of a ``with`` block; what the block returns must not read them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, []
+
+    def add(self, rows: DataFrame, name: str) -> DataFrame:
+        self.paths.append(scratch_path(self.spark, name))
+        return stored_at(rows, self.paths[-1])
+
+    def __enter__(self) -> "Tables":
+        return self
+
+    def __exit__(self, *error) -> None:
+        for path in self.paths:
+            remove_own(self.spark, path)
+
+
 def tokenizer_path(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
     """The tokenizer file ``name`` in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
