@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
-def is_uuid_text(c: Column) -> Column:
-    return c.rlike(UUID_PATTERN)
-
-
 def normalized_id(c: Column | str) -> Column:
     """The id as it is compared: lower-cased."""
     return F.lower(F.col(c) if isinstance(c, str) else c)

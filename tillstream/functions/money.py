@@ -28,8 +28,3 @@ def cent_total(amount: Column | str) -> Column:
     """
     x = F.col(amount) if isinstance(amount, str) else amount
     return F.when(F.count(F.lit(1)) == 1, F.max(x)).otherwise(F.sum(cents(x)) / F.lit(100.0))
-
-
-def stepwise_total(previous: Column, amount: Column) -> Column:
-    """One rounding step of the order-dependent running total."""
-    return F.floor(F.lit(100.0) * (previous + amount) + F.lit(0.5)) / F.lit(100.0)

@@ -10,8 +10,8 @@ import zipfile
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, adaptive execution with skew
-# handling, Arrow transfer for the pandas-backed scans, RocksDB for streaming state
-# (the position dedupe of a topic dump keeps one entry per record), and the UI off.
+# handling, Arrow transfer for the pandas-backed scans, RocksDB for streaming state,
+# and the UI off.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
