@@ -20,6 +20,18 @@ def test_tokens_equal_the_tokenizers_library():
         assert b"".join(vocabulary.tokens[i] for i in ids).decode() == text
 
 
+def test_texts_come_back_from_their_tokens(spark):
+    rows = [(1, "Zwölf  Boxkämpfer\n", 5), (1, "Zwölf  Boxkämpfer\n", 5), (None, "a<|endoftext|>b", 1), (2, None, 2), (3, "", 3),
+            (4, "long " * 300_000, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, IDS int")
+    vocabulary = bpe.Vocabulary.load(tokenizer_path())
+    once = bpe.encode_and_decode(docs, vocabulary).collect()
+    assert sorted(map(str, once)) == sorted(map(str, bpe.decode(bpe.encode(docs, vocabulary), vocabulary).collect()))
+    assert [(r.doc_id, r.text) for r in once] == [(i, t or "") for i, t, _ in rows]
+    assert [r.ids for r in once if r.doc_id in (2, 3)] == [[], []]
+    assert bpe.encode_and_decode(docs.limit(0), vocabulary).count() == 0
+
+
 def test_documents_without_words_form_one_group(spark):
     docs = spark.createDataFrame([(3, None), (2, " \n"), (5, "a b c d"), (7, "A b  c d"), (None, "")], "doc_id long, text string")
     found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}

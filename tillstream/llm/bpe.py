@@ -100,6 +100,28 @@ class Vocabulary:
         return encode
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """An id column and a text column turned into the id column and ``ids``."""
+    encoder = vocabulary.encoder()
+    for batch in pieces(batches, 1):
+        found = [encoder(t) for t in texts_of(batch.column(1))]
+        ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists([len(x) // 4 for x in found], ids)],
+                                         [batch.schema.names[0], "ids"])
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """An id column and a column of token ids with the decoded ``text`` added."""
+    token = vocabulary.tokens.__getitem__
+    for batch in pieces(batches, 1, 1 << 20):
+        ids = batch.column(1).fill_null([])
+        values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+        texts = [b"".join(map(token, values[a:b].tolist())).decode("utf-8", "replace")
+                 for a, b in zip(ends[:-1], ends[1:])]
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.string())],
+                                         [batch.schema.names[0], "ids", "text"])
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Token ids of every whole text: the id column and ``ids`` (array of int), one row per input row.
 
@@ -107,16 +129,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id", t
     tokens, such as an end-of-text mark, become their own token.  Other columns are
     ignored, repeated rows and null ids are kept.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = vocabulary.encoder()
-        for batch in pieces(batches, 1):
-            found = [encoder(t) for t in texts_of(batch.column(1))]
-            ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists([len(x) // 4 for x in found], ids)],
-                                             [id_column, "ids"])
-
     rows = docs.select(id_column, F.col(text_column).cast("string").alias("text"))
-    return map_arrow(rows, run, f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, ids array<int>")
+    return map_arrow(rows, lambda batches: encoded_batches(batches, vocabulary),
+                     f"`{id_column}` {docs.schema[id_column].dataType.simpleString()}, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
@@ -124,18 +139,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id"
 
     Null ids give the empty text; bytes that are no UTF-8 become replacement characters.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = vocabulary.tokens.__getitem__
-        for batch in pieces(batches, 1, 1 << 20):
-            ids = batch.column(1).fill_null([])
-            values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
-            texts = [b"".join(map(token, values[a:b].tolist())).decode("utf-8", "replace")
-                     for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(texts, pa.string())],
-                                             [id_column, "ids", "text"])
-
     kind = encoded.schema[id_column].dataType.simpleString()
-    return map_arrow(encoded.select(id_column, "ids"), run, f"`{id_column}` {kind}, ids array<int>, text string")
+    return map_arrow(encoded.select(id_column, "ids"), lambda batches: decoded_batches(batches, vocabulary),
+                     f"`{id_column}` {kind}, ids array<int>, text string")
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """What :func:`decode` gives for the result of :func:`encode`, in one Python process a task instead of two."""
+    rows = docs.select(id_column, F.col(text_column).cast("string").alias("text"))
+    kind = docs.schema[id_column].dataType.simpleString()
+    return map_arrow(rows, lambda batches: decoded_batches(encoded_batches(batches, vocabulary), vocabulary),
+                     f"`{id_column}` {kind}, ids array<int>, text string")
 
 
 def token_digests(spark, folder: str) -> DataFrame:
