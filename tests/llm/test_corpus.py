@@ -130,6 +130,52 @@ def test_what_all_pages_of_a_host_say_is_left_out(spark):
                      **{30 + i: f"first long paragraph\nsecond long paragraph\n{i}" for i in range(3)}}
 
 
+def test_alignment_equals_plain_tree_matching():
+    def plain(a, b):
+        if isinstance(a, int) or isinstance(b, int):
+            return int(a == b)
+        if a[0] != b[0]:
+            return 0
+        table = [[0] * len(b) for _ in a]
+        for i in range(1, len(a)):
+            for j in range(1, len(b)):
+                table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + plain(a[i], b[j]))
+        return 1 + table[-1][-1]
+
+    chance = random.Random(3)
+
+    def tree(depth):
+        parts = (tree(depth - 1) if depth and chance.random() < 0.6 else chance.randint(1, 4) for _ in range(chance.randint(1, 4)))
+        return (chance.choice([-1, -2]), *parts)
+
+    for _ in range(2000):
+        a, b = (0, tree(2), tree(2)), (0, tree(2), tree(2))
+        size, texts = wrapper.align(a, b)
+        assert size == plain(a, b) and len(texts) <= size
+
+
+def test_names_of_what_surrounds_an_article():
+    for name in ("comment-list", "cookie-notice", "site-footer", "ad-slot", "comments", "ad_box"):
+        assert wrapper.main_text(wrapper.parse(f"<article><p>kept<div class='x {name}'>no</div>"), set()) == "kept"
+    for name in ("no-comments", "with-sidebar", "share-price", "adhoc", "-", "list"):
+        assert wrapper.main_text(wrapper.parse(f"<article><div class='{name}'>kept</div>"), set()) == "kept"
+
+
+def test_a_template_is_what_stands_at_one_place(spark):
+    # Made-up pages: a notice longer than the article, and a saying that each article has somewhere else.
+    notice = "This notice is much longer than anything that the articles of this host have to say. " * 3
+    page = "<article>{}<section><p>{}</section><p>{}</article>"
+    rows = [(i, f"http://a.org/{i}", page.format("".join(f"<p>{i} {j}" for j in range(3)), f"text {i}", notice)) for i in range(5)]
+    moved = [["<p>so it goes<h2>{0}</h2><ul><li>{0}a</ul>", "<h2>{0}</h2><ul><li>so it goes<li>{0}a</ul>",
+              "<h2>{0}<div>so it goes</div></h2><ul><li>{0}a</ul>"][i % 3].format(i) for i in range(9)]
+    rows += [(10 + i, f"http://b.org/{i}", f"<article>{x}</article>") for i, x in enumerate(moved)]
+    pages = spark.createDataFrame([(*r, 1) for r in rows + rows[:2]], "page_id long, url string, html string, host int")
+    found = {r.page_id: r.text for r in wrapper.extract(pages).collect()}
+    assert [found[i] for i in range(5)] == [f"{i} 0\n{i} 1\n{i} 2\ntext {i}" for i in range(5)]
+    assert all("so it goes" in found[10 + i] for i in range(9))
+    assert wrapper.extract(pages.limit(0)).count() == 0
+
+
 def test_no_link_between_paragraphs_that_share_a_band_is_lost(spark):
     some, words = random.Random(5), [f"w{i}" for i in range(60)]
     lines = []

@@ -26,6 +26,10 @@ OTHER_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "consent", "cookie", "cookies", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
 MAIN = {"article", "main"}
+# Words that end such a name and only say that it is a part of the page, as in "comment-list".
+PART_WORDS = {"area", "bar", "block", "box", "container", "list", "section", "slot", "unit", "widget", "wrapper"}
+# With one of these a name tells how an element looks, not what it is, as in "no-comments".
+STATE_WORDS = {"has", "hide", "is", "no", "not", "with", "without"}
 # Names say nothing about these elements, nor about those around them.
 ALWAYS_READ = MAIN | {"html", "body"}
 # An open element of the key is closed by the start of one of its values.
@@ -38,6 +42,10 @@ SCOPES = {"table", "td", "th", "ul", "ol", "dl", "article", "main", "section", "
 DEEPEST = 200
 # A host's template is what stands on this share of its pages; error pages and broken ones may lack it.
 TEMPLATE_SHARE = 0.9
+# Every page is aligned with this many others of its host, so that one odd page among them does no harm.
+REFERENCES = 3
+# Two articles with this share of the longer one's text blocks in common are copies.
+COPY_SHARE = 2 / 3
 
 
 class Node:
@@ -54,6 +62,14 @@ class Node:
         return self.never or self.named
 
 
+def surrounds(name: str) -> bool:
+    """Whether a class name, id or role marks what surrounds an article: "footer", "site-footer", "comment-list"."""
+    words = name.replace("_", "-").split("-")
+    while len(words) > 1 and words[-1] in PART_WORDS:
+        words.pop()
+    return words[-1] in OTHER_NAMES and STATE_WORDS.isdisjoint(words)
+
+
 class _Tree(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -72,7 +88,7 @@ class _Tree(HTMLParser):
         hidden = any(name == "hidden" for name, _ in attributes)
         if tag in ALWAYS_READ:
             self._read_around()
-        named = tag not in ALWAYS_READ and not names.isdisjoint(OTHER_NAMES)
+        named = tag not in ALWAYS_READ and any(map(surrounds, names))
         node = Node(tag, tag in OTHER or hidden, named)
         self.open[-1].parts.append(node)
         if tag not in VOID and len(self.open) < DEEPEST:
@@ -111,8 +127,12 @@ def parse(html: str) -> Node:
     return tree.root
 
 
-def text_blocks(page: Node) -> tuple[bool, list[str]]:
-    """Whether the page marks its article, and the text blocks of the article or else of the whole page."""
+def text_blocks(page: Node) -> tuple[bool, list[str | int]]:
+    """Whether the page marks its article, and the text blocks of the article or else of the whole page.
+
+    Between the texts stand the elements around them: a negative number for the start of
+    an element, which tells its kind, and 0 for an end.
+    """
     marked, waiting = [], [page]
     while waiting:
         node = waiting.pop()
@@ -121,71 +141,160 @@ def text_blocks(page: Node) -> tuple[bool, list[str]]:
                 marked.append(node)
             else:
                 waiting += [p for p in reversed(node.parts) if isinstance(p, Node)]
-    blocks: list[list[str]] = [[]]
+    found: list[list[str] | int] = [[]]
     for start in marked or [page]:
         steps: list = [start]
         while steps:
             part = steps.pop()
             if isinstance(part, str):
-                blocks[-1].append(part)
+                found[-1].append(part)
             elif part is None:
-                blocks.append([])
+                found += [0, []]
             elif part.other or not marked and part.tag == "header":
                 continue
             elif part.tag in INLINE:
                 steps += [" "] * (part.tag == "br") + part.parts[::-1]
             else:
-                blocks.append([])
+                found += [-block_hash(part.tag), []]
                 steps += [None, *part.parts[::-1]]
-    return bool(marked), list(filter(None, (" ".join("".join(b).split()) for b in blocks)))
+    texts = (x if isinstance(x, int) else " ".join("".join(x).split()) for x in found)
+    return bool(marked), [x for x in texts if x != ""]
 
 
 def block_hash(block: str) -> int:
-    return xxhash.xxh64_intdigest(block.encode("utf-8", "replace")) >> 1
+    """A positive number for a text."""
+    return xxhash.xxh64_intdigest(block.encode("utf-8", "replace")) >> 1 or 1
 
 
 def main_text(page: Node, constant: set[int]) -> str:
     """The text blocks of the page's article that are not in the host's template, joined by line ends.
 
     The article is what stands in ``article`` or ``main`` elements, or the whole page
-    without them.  ``constant`` has the hashes of the template's blocks.  Where they make up
-    more than half of a marked article, the host's pages are copies of one article, which stays.
+    without them.  ``constant`` has the hashes of the template's blocks.
     """
-    marked, blocks = text_blocks(page)
-    own = [b for b in blocks if block_hash(b) not in constant] if constant else blocks
-    if marked and 2 * sum(map(len, own)) < sum(map(len, blocks)):
-        own = blocks
-    return "\n".join(own)
+    blocks = (b for b in text_blocks(page)[1] if isinstance(b, str))
+    return "\n".join(b for b in blocks if not constant or block_hash(b) not in constant)
+
+
+def block_tree(nodes: list[int], wanted: set[int]) -> tuple:
+    """Nested tuples of an element's kind and its parts, with only the ``wanted`` text blocks and what holds them."""
+    parts: list[list] = [[0]]
+    for x in nodes:
+        if x < 0:
+            parts.append([x])
+        elif x > 0:
+            if x in wanted:
+                parts[-1].append(x)
+        else:
+            closed = tuple(parts.pop())
+            if len(closed) > 1:
+                parts[-1].append(closed)
+    return tuple(parts[0])
+
+
+def _whole(tree: tuple | int) -> tuple[int, list[int]]:
+    if isinstance(tree, int):
+        return 1, [tree]
+    found = [_whole(x) for x in tree[1:]]
+    return 1 + sum(n for n, _ in found), [x for _, texts in found for x in texts]
+
+
+def align(a: tuple | int, b: tuple | int) -> tuple[int, list[int]]:
+    """Simple tree matching: the largest number of nodes of two trees that pair up, and the texts among them.
+
+    Elements of one kind and equal texts pair up if their parents do, in the same order.
+    Equal parts at both ends pair up at once; the time grows with the product of the rest.
+    """
+    if a == b:
+        return _whole(a)
+    if isinstance(a, int) or isinstance(b, int) or a[0] != b[0]:
+        return 0, []
+    start, ends = 1, 0
+    shorter = min(len(a), len(b))
+    while start < shorter and a[start] == b[start]:
+        start += 1
+    while ends < shorter - start and a[-1 - ends] == b[-1 - ends]:
+        ends += 1
+    size, texts = _whole(a[:start])
+    last_size, last_texts = _whole((0, *a[len(a) - ends:]))
+    right = b[start:len(b) - ends]
+    # The best pairing of the parts so far with the first j on the right, as a count and a chain of texts.
+    best: list[tuple[int, tuple | None]] = [(0, None)] * (len(right) + 1)
+    for part in a[start:len(a) - ends]:
+        row = [best[0]]
+        for j, other in enumerate(right):
+            choice = max(best[j + 1], row[j], key=lambda x: x[0])
+            n, same = align(part, other)
+            if n and best[j][0] + n > choice[0]:
+                choice = best[j][0] + n, (best[j][1], same)
+            row.append(choice)
+        best = row
+    inner, chain = best[-1]
+    found = []
+    while chain:
+        chain, same = chain
+        found.append(same)
+    return size + inner + last_size - 1, texts + [x for same in reversed(found) for x in same] + last_texts
+
+
+def constant_blocks(page: list[int], reference: list[int], marked: bool) -> list[int] | None:
+    """The text blocks that stand at the same place of two pages, or None if one article is a copy of the other.
+
+    Copies say nothing about a template: all that they share may be the article.
+    """
+    texts, others = {x for x in page if x > 0}, {x for x in reference if x > 0}
+    shared = texts & others
+    if marked and len(shared) >= COPY_SHARE * max(len(texts), len(others)):
+        return None
+    return sorted(set(align(block_tree(page, shared), block_tree(reference, shared))[1]))
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host, constant``: hashes of the text blocks that stand on nearly all pages of a host.
+    """``host, constant``: hashes of the text blocks that stand at one place on nearly all pages of a host.
 
-    ``pages`` has the columns ``host`` and ``html``.  Pages with the same blocks count once,
-    and a host with a single page has no template.
+    ``pages`` has the columns ``host`` and ``html``.  The tree of every page is aligned with
+    those of three pages of its host, picked by hash.  Text that stays the same on nine
+    tenths of the pages is template, what varies is content.  Equal pages count once, copies
+    of one article not at all, and a host with a single page has no template.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1, 4 << 20):
-            found = [sorted(set(map(block_hash, text_blocks(parse(html))[1]))) for html in texts_of(batch.column(1))]
+            found = [text_blocks(parse(html)) for html in texts_of(batch.column(1))]
+            nodes = [[x if isinstance(x, int) else block_hash(x) for x in blocks] for _, blocks in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), lists([len(f) for f in found], pa.array([x for f in found for x in f], pa.int64()))],
-                ["host", "blocks"])
-
-    found = map_arrow(pages.select("host", "html"), run, "host string, blocks array<long>").where("size(blocks) > 0")
-    different = stored(found.distinct(), "page-blocks")
-    hosts = different.groupBy("host").agg(F.count("*").alias("pages")).where("pages > 1")
-    repeated = (different.select("host", F.explode("blocks").alias("block")).groupBy("host", "block")
-                .agg(F.count("*").alias("n")).where("n > 1"))
-    return (repeated.join(hosts, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-            .groupBy("host").agg(F.collect_list("block").alias("constant")))
+                [batch.column(0), pa.array([marked for marked, _ in found], pa.bool_()),
+                 lists([len(n) for n in nodes], pa.array([x for n in nodes for x in n], pa.int64()))],
+                ["host", "marked", "nodes"])
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 3):
+            found = [constant_blocks(page, reference, marked)
+                     for marked, page, reference in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
+                                             ["host", "number", "blocks"])
+
+    found = map_arrow(pages.select("host", "html"), trees, "host string, marked boolean, nodes array<long>")
+    different = stored(found.where(F.exists("nodes", lambda x: x > 0)).distinct(), "page-trees")
+    picked = [F.min_by("nodes", F.xxhash64(F.lit(i), "nodes")) for i in range(REFERENCES)]
+    references = (different.groupBy("host").agg(F.array_distinct(F.array(*picked)).alias("picked"))
+                  .select("host", F.posexplode("picked").alias("number", "reference")))
+    pairs = (different.join(references, "host").where("nodes != reference")
+             .select("host", "number", "marked", "nodes", "reference"))
+    same = stored(map_arrow(pairs, aligned, "host string, number int, blocks array<long>").where("blocks is not null"),
+                  "page-constants")
+    compared = same.groupBy("host", "number").agg(F.count("*").alias("pages"))
+    repeated = (same.select("host", "number", F.explode("blocks").alias("block")).groupBy("host", "number", "block")
+                .agg(F.count("*").alias("n")))
+    return (repeated.join(compared, ["host", "number"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+            .groupBy("host").agg(F.collect_set("block").alias("constant")))
 
 
 def extract(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
             html_column: str = "html") -> DataFrame:
     """``page_id, url, text`` of every row; a null page and one without an article have the empty text.
 
-    A first pass counts the text blocks of all pages of each host, a second one leaves out
-    those that are the host's template.  Pages with a null or broken url count as one host.
+    A first pass aligns the pages of each host to learn its template, a second one leaves
+    the template out.  Pages with a null or broken url count as one host.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 2, 4 << 20):
