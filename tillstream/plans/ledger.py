@@ -357,17 +357,19 @@ def latest_transactions(spark: SparkSession, root: str) -> DataFrame:
     return latest.latest_records(records(spark, root))
 
 
-LATEST_TRANSACTIONS_SQL = """
+LATEST_FIRST_SQL = """received_at DESC, total_sales DESC, product_quantity DESC,
+                 transaction_id DESC NULLS LAST, product_id DESC NULLS LAST, product_name DESC NULLS LAST,
+                 product_category DESC NULLS LAST, product_price DESC NULLS LAST, product_brand DESC NULLS LAST,
+                 currency DESC NULLS LAST, customer_id DESC NULLS LAST, transaction_date DESC NULLS LAST,
+                 payment_method DESC NULLS LAST"""
+
+LATEST_TRANSACTIONS_SQL = f"""
 SELECT lower(transaction_id) AS transaction_id, product_id, product_name, product_category, product_price,
        product_quantity, total_sales, product_brand, currency, customer_id, transaction_date, payment_method,
        received_at
 FROM (SELECT *, row_number() OVER (
         PARTITION BY lower(transaction_id)
-        ORDER BY received_at DESC, total_sales DESC, product_quantity DESC,
-                 transaction_id DESC NULLS LAST, product_id DESC NULLS LAST, product_name DESC NULLS LAST,
-                 product_category DESC NULLS LAST, product_price DESC NULLS LAST, product_brand DESC NULLS LAST,
-                 currency DESC NULLS LAST, customer_id DESC NULLS LAST, transaction_date DESC NULLS LAST,
-                 payment_method DESC NULLS LAST) AS n
+        ORDER BY {LATEST_FIRST_SQL}) AS n
       FROM txn_records)
 WHERE n = 1"""
 
