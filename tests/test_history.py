@@ -9,7 +9,7 @@ from helpers import spark_bag
 from tillstream import schema as S
 from tillstream.plans import ledger, streams, tables, topic
 from tillstream.session import scratch_path
-from tillstream.sinks.history import HistoryTable
+from tillstream.sinks.history import HISTORY_TABLE, HistoryTable, changed
 from tillstream.sinks.keyed_table import SnapshotKeyedTable
 from tillstream.sources.tables import stored_transactions
 from tillstream.streaming import jobs
@@ -74,6 +74,14 @@ def test_history_in_one_go_and_piece_by_piece(spark, odd, states):
         ((number, *v[0]) for number, v in then.items() if v), key=repr)
 
 
+def test_additions_to_the_history_gather_no_ids_in_one_place(spark, odd):
+    # A join may send all ids of its smaller side through Spark's driver.
+    known = spark.createDataFrame([], HISTORY_TABLE.schema)
+    states = topic.decoded(spark, odd).withColumnRenamed("timestamp", "valid_from")
+    plan = changed(known, states)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Join" not in plan and "Broadcast" not in plan
+
+
 def test_reconciled_sources(spark, odd, states):
     columns, sources = S.COLUMNS[1:], defaultdict(dict)
     for r in stored_transactions(spark, odd).collect():

@@ -44,12 +44,7 @@ class HistoryTable:
         self._add(decoded.select(*S.COLUMNS, "partition", "offset", F.col("timestamp").alias("valid_from")))
 
     def _add(self, states: DataFrame) -> None:
-        states = states.withColumn("transaction_id", normalized_id("transaction_id")).dropDuplicates(list(HISTORY_TABLE.key))
-        known = self.table.read().join(states.select("transaction_id").distinct(), "transaction_id", "left_semi")
-        new = states.join(known, list(HISTORY_TABLE.key), "left_anti")
-        dated = with_periods(known.select(*states.columns).unionByName(new)).select(*known.columns)
-        # States whose period is as it was are not written again.
-        self.table.upsert(dated.subtract(known))
+        self.table.upsert(changed(self.table.read(), states.withColumn("transaction_id", normalized_id("transaction_id"))))
 
     def read(self) -> DataFrame:
         return self.table.read().where(F.col("version").isNotNull()).select(*S.COLUMNS, *PERIOD)
@@ -61,6 +56,20 @@ class HistoryTable:
         return self.read().where(since & until).select(*S.COLUMNS)
 
 
+def changed(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``new`` states that are not among the ``known`` ones, and the known ones whose period they change.
+
+    All states of a transaction meet in one shuffle by its id.  There is no join, so no list
+    of ids is ever gathered in one place, and the new states are computed once.
+    """
+    period = F.struct("version", "valid_to", "is_current")
+    both = known.withColumn("before", period).drop("version", "valid_to", "is_current").unionByName(new, allowMissingColumns=True)
+    place = F.struct("partition", "offset")
+    by_place = Window.partitionBy("transaction_id").orderBy("partition", "offset", F.col("before").isNull())
+    once = both.withColumn("again", place.eqNullSafe(F.lag(place).over(by_place))).where("not again").drop("again")
+    return with_periods(once).where(~F.col("before").eqNullSafe(period)).select(*known.columns)
+
+
 def with_periods(states: DataFrame) -> DataFrame:
     """All states of some transactions with their version and its period; a state like the one before it has no version."""
     arrival = ["valid_from", "partition", "offset"]
