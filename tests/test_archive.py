@@ -1,6 +1,11 @@
 """The topic archive and the console against the dump they come from."""
 
+import json
+import os
 import re
+import subprocess
+import sys
+import uuid
 
 from conftest import duck
 from helpers import bag, spark_bag
@@ -36,9 +41,15 @@ def test_missing_offsets_over_long_stretches(spark):
     assert sum(r.missing_offsets for r in found) == 39 * 49_999 and sum(r.value_bytes for r in found) == 80
 
 
-def test_console_prints_every_record_whole(spark, odd):
-    run, printed = scratch_path(spark, "console"), []
-    jobs.run(jobs.write_console(dump_stream(spark, f"{odd}/txn_messages.parquet"), f"{run}/lines", f"{run}/checkpoint", show=printed.append))
+def test_console_prints_every_record_whole(spark, odd, tmp_path):
+    run, folder = scratch_path(spark, "console"), str(tmp_path)
+
+    def show(lines):  # runs in the tasks, which print their own lines
+        with open(f"{folder}/{uuid.uuid4()}", "w") as file:
+            file.writelines(json.dumps(line) + "\n" for line in lines)
+
+    jobs.run(jobs.write_console(dump_stream(spark, f"{odd}/txn_messages.parquet"), f"{run}/lines", f"{run}/checkpoint", show=show))
+    printed = [json.loads(line) for file in tmp_path.iterdir() for line in file.read_text().splitlines()]
     decoded = topic.decoded(spark, odd).collect()
     expected = {(r.transaction_id, str(r.product_name).replace("None", "null") if r.product_name is None else r.product_name,
                  r.total_sales, r.transaction_date.isoformat()) for r in decoded}
@@ -47,3 +58,16 @@ def test_console_prints_every_record_whole(spark, odd):
     found = [shape.fullmatch(line).groups() for line in printed]
     whole = lambda date: date if len(date) < 20 else date.ljust(26, "0")
     assert len(printed) == len(decoded) and {(a, b, float(c), whole(d)) for a, b, c, d in found} == expected
+
+
+def test_lines_printed_by_tasks_at_once_stay_whole():
+    # Made-up lines, longer than what a pipe takes in one piece.
+    code = "from tillstream.streaming.jobs import print_lines; import sys; print_lines([sys.argv[1] * 50_000] * 20)"
+    read, write = os.pipe()
+    tasks = [subprocess.Popen([sys.executable, "-c", code, letter], stdout=write, cwd=os.path.dirname(os.path.dirname(__file__)))
+             for letter in "ab\u00e9"]
+    os.close(write)
+    with os.fdopen(read, encoding="utf-8") as output:
+        found = output.read().splitlines()
+    assert [task.wait() for task in tasks] == [0, 0, 0]
+    assert sorted(found) == [letter * 50_000 for letter in "ab\u00e9" for _ in range(20)]
