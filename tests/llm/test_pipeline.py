@@ -64,7 +64,16 @@ def test_terms_far_from_an_address_that_occurs_once_are_found(spark):
     rows = [(0, f"Zebulon lives here\n{common * 3}\nann@example.org")] + [(i, common) for i in range(1, 200)] + [(200, "Quentin")]
     found = disclosure.find(_docs(spark, rows)).where("size(terms) > 0").collect()
     text = rows[0][1]
-    assert [(r.doc_id, {text[t.start:t.end] for t in r.terms}) for r in found] == [(0, {"Zebulon"})]
+    assert [(r.doc_id, {text[t.start:t.end] for t in r.terms}) for r in found] == [(0, {"Zebulon", "lives", "here"})]
+
+
+def test_names_disclose_in_any_script_and_letter_case(spark):
+    # Made-up persons and addresses.
+    common = "the old man and his dog went down to the river"
+    names = ["zebulon", "Li", "王伟", "नीता"]
+    rows = [(i, f"{common} {name} {common} p{i}@example.org") for i, name in enumerate(names)] + [(i, common) for i in range(10, 200)]
+    found = disclosure.find(_docs(spark, rows)).where("size(terms) > 0").collect()
+    assert {r.doc_id: [rows[r.doc_id][1][t.start:t.end] for t in r.terms] for r in found} == {i: [name] for i, name in enumerate(names)}
 
 
 @pytest.mark.parametrize("stage", [function for _, function in corpus_pipeline.STAGES])
