@@ -184,18 +184,61 @@ def test_no_link_between_paragraphs_that_share_a_band_is_lost(spark):
         for at in some.sample(range(60), some.randint(1, 5)):
             line[at] = f"x{some.randint(0, 2)}"
         lines.append(" ".join(line))
-    rows = {r.doc_id: r for r in paragraphs.paragraphs(
-        spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), 25).collect()}
-    root = list(range(len(lines)))
-    for a in rows:
-        for b in range(a):
-            one, other = set(rows[a].shingles), set(rows[b].shingles)
-            meet = any(x == y for x, y in zip(rows[a].bands, rows[b].bands))
-            if meet and len(one & other) >= 0.8 * len(one | other):
-                root = [root[b] if r == root[a] else r for r in root]
-    found = paragraphs.repeated(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
-    classes = {}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = paragraphs.repeated(docs).collect()
+    classes, starts = {}, {}
     for r in found:
-        classes.setdefault(r.class_id, set()).add(r.doc_id)
-    expected = {frozenset(i for i, r in enumerate(root) if r == x) for x in root}
-    assert {frozenset(c) for c in classes.values()} == {c for c in expected if len(c) > 1}
+        classes.setdefault(r.class_id, set()).add((r.doc_id, r.start))
+        starts.setdefault(r.doc_id, []).append(r.start)
+    places = {}
+    for r in paragraphs.fingerprints(docs, 25).collect():
+        places.setdefault(r.key, set()).add((r.doc_id, r.at))
+    root = {(r.doc_id, r.start): (r.doc_id, r.start) for r in found}
+    for same in places.values():
+        if len({i for i, _ in same}) > 1:
+            old = {root[i, max(x for x in starts[i] if x <= at)] for i, at in same}
+            root = {k: min(old) if r in old else r for k, r in root.items()}
+    expected = {frozenset(k for k, r in root.items() if r == x) for x in root.values()}
+    assert {frozenset(c) for c in classes.values()} == expected
+    runs = [{tuple(line.split()[i:i + 25]) for i in range(36)} for line in lines]
+    member = [{c for c, places in classes.items() if any(i == doc for doc, _ in places)} for i in range(len(lines))]
+    assert all(member[a] & member[b] for a in range(len(lines)) for b in range(a) if runs[a] & runs[b])
+
+
+def test_passages_are_found_wherever_lines_begin_and_end(spark):
+    some = random.Random(3)
+    words = lambda n: [f"w{some.randint(0, 10 ** 6)}" for _ in range(n)]
+    passage, line = words(55), " ".join(words(25))
+    edited = passage[:27] + ["edited"] + passage[28:]
+    docs = [(1, " ".join(words(70) + passage + words(70))), (2, " ".join(words(9) + passage[:20]) + "\n" + " ".join(passage[20:] + words(3))),
+            (3, "\n".join(" ".join(passage[i:i + 5]).upper() for i in range(0, 55, 5))), (4, " ".join(edited)),
+            (5, f"{line}\n{' '.join(words(40))}\n{line}"), (6, " ".join(words(300))), (7, None), (8, "")]
+    found = paragraphs.repeated(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    by_doc = {i: [r for r in found if r.doc_id == i] for i, _ in docs}
+    assert [len(by_doc[i]) for i, _ in docs] == [1, 1, 1, 1, 2, 0, 0, 0]
+    assert [by_doc[i][0].removed for i in (1, 2, 3, 4)] == [False, True, True, True]
+    assert {(r.class_id, r.n_copies) for i in (1, 2, 3, 4) for r in by_doc[i]} == {(by_doc[1][0].class_id, 4)}
+    for i, start in ((1, 70), (2, 9), (3, 0), (4, 0)):
+        r = by_doc[i][0]
+        assert start <= r.start <= start + 12 and start + 43 <= r.start + r.n_words <= start + 55
+    assert sorted((r.paragraph, r.start, r.n_words, r.removed) for r in by_doc[5]) == [(0, 0, 25, False), (2, 65, 25, True)]
+
+
+def test_every_run_of_25_words_that_two_documents_share_meets_a_passage(spark):
+    some = random.Random(8)
+    base = [f"w{some.randint(0, 10 ** 6)}" for _ in range(3000)]
+    docs = []
+    for i in range(200):
+        at, size = some.randint(0, 2900), some.randint(25, 90)
+        docs.append((i, [f"o{i}-{j}" for j in range(some.randint(0, 30))] + base[at:at + size] + [f"e{i}"]))
+    places = {}
+    for i, text in docs:
+        for at in range(len(text) - 24):
+            places.setdefault(tuple(text[at:at + 25]), []).append((i, at))
+    found = paragraphs.repeated(spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string")).collect()
+    spans = {}
+    for r in found:
+        spans.setdefault(r.doc_id, []).append((r.start, r.start + r.n_words))
+    shared = [place for same in places.values() if len(same) > 1 for place in same]
+    assert len(shared) > 1000
+    assert all(any(a < at + 25 and at < b for a, b in spans[i]) for i, at in shared)
